@@ -269,3 +269,44 @@ PUBLISHED_COUNTS_SQL = "WITH" + _COMMENTS_CTE + "," + _POSTS_CTE + """
 SELECT 'comments' AS dataset, split, count(*) FROM comments GROUP BY split
 UNION ALL
 SELECT 'posts', split, count(*) FROM loaded GROUP BY split"""
+
+
+def corpus_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, null and empty texts, duplicates, positive share and word-count quartiles of each
+    text source: training comments, tweets, scored comments and requests."""
+    from textmod.operators.profile import profile_texts
+    from textmod.operators.requests import canonical_requests
+
+    tc = read_table(spark, data_dir, "train_comments").select(
+        F.lit("comments").alias("source"), F.col("comment_text").alias("text"),
+        F.when(F.col("toxic").isin(0, 1), F.col("toxic")).alias("positive"))
+    tw = read_table(spark, data_dir, "tweet_source").select(
+        F.lit("tweets").alias("source"), F.col("tweet").alias("text"), F.col("label").alias("positive"))
+    sc = (read_table(spark, data_dir, "scored_source").groupBy("comment_id")
+          .agg(F.first("text", ignorenulls=True).alias("text"),
+               F.first("hate_speech_score", ignorenulls=True).alias("s")))
+    sc = sc.select(F.lit("scored").alias("source"), "text",
+                   F.when(~F.isnan("s"), (F.col("s") > 0.5).cast("int")).alias("positive"))
+    rq = canonical_requests(read_table(spark, data_dir, "requests")).select(
+        F.lit("requests").alias("source"), "text", F.lit(None).cast("int").alias("positive"))
+    return profile_texts(tc.unionByName(tw).unionByName(sc).unionByName(rq))
+
+
+CORPUS_PROFILE_SQL = r"""
+WITH src AS (
+  SELECT 'comments' AS source, comment_text AS text, CASE WHEN toxic IN (0, 1) THEN toxic END AS positive
+  FROM train_comments
+  UNION ALL SELECT 'tweets', tweet, label FROM tweet_source
+  UNION ALL SELECT 'scored', text, CASE WHEN NOT isnan(s) THEN CAST(s > 0.5 AS INTEGER) END
+  FROM (SELECT comment_id, any_value(text) AS text, any_value(hate_speech_score) AS s
+        FROM scored_source GROUP BY comment_id)
+  UNION ALL SELECT 'requests', text, CAST(NULL AS INTEGER)
+  FROM (SELECT request_id, min(text) AS text FROM requests GROUP BY request_id)
+),
+w AS (SELECT *, len(regexp_extract_all(text, '[^ \t\n\r\f\x0B]+')) AS wc FROM src)
+SELECT source, count(*), count(*) FILTER (WHERE text IS NULL),
+       count(*) FILTER (WHERE regexp_replace(text, '^\s+|\s+$', '', 'g') = ''),
+       count(*) - count(DISTINCT text) - count(*) FILTER (WHERE text IS NULL),
+       avg(positive),
+       quantile_disc(wc, 0.25), quantile_disc(wc, 0.5), quantile_disc(wc, 0.75)
+FROM w GROUP BY source"""

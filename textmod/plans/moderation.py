@@ -219,4 +219,3 @@ SELECT text, count(*), min(event_ts) FROM canon
 WHERE text IS NOT NULL AND text NOT IN (SELECT text FROM cached)
 GROUP BY text"""
 
-RESPONSE_JSON_SQL = None
