@@ -310,3 +310,16 @@ SELECT source, count(*), count(*) FILTER (WHERE text IS NULL),
        avg(positive),
        quantile_disc(wc, 0.25), quantile_disc(wc, 0.5), quantile_disc(wc, 0.75)
 FROM w GROUP BY source"""
+
+
+def dawid_skene_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each post's class posteriors and most likely class under the Dawid-Skene model."""
+    from textmod.functions.labels import encode_class
+    from textmod.operators.dawid_skene import dawid_skene_labels as fit
+
+    posts = read_table(spark, data_dir, "posts")
+    votes = (posts.select("post_id", F.explode("annotators").alias("a"))
+             .where(F.col("a.label").isNotNull())
+             .select(F.col("post_id").alias("item"), F.col("a.annotator_id").alias("annotator"),
+                     encode_class(F.col("a.label")).alias("label")))
+    return fit(votes, CLASS_NAMES).withColumnRenamed("item", "post_id")
