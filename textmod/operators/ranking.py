@@ -34,6 +34,11 @@ def rank_within(df: DataFrame, group_cols: list[str], order_by: list[Column], ou
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     earlier = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    joined = sliced.join(stats.drop("_n"), ["_slice", *group_cols], "inner")
+    # Null-safe equality, so that rows with a null group key are numbered too.
+    st = stats.drop("_n").select(*[F.col(c).alias(f"_s_{c}") for c in ["_slice", *group_cols]], "_first", "_before")
+    cond = F.col("_slice") == F.col("_s__slice")
+    for c in group_cols:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_s_{c}"))
+    joined = sliced.join(st, cond, "inner")
     return (joined.withColumn(out, (F.col("_pos") - F.col("_first") + F.col("_before") + F.lit(base)).cast("bigint"))
-            .drop("_slice", "_pos", "_first", "_before"))
+            .drop("_slice", "_pos", "_first", "_before", *[f"_s_{c}" for c in ["_slice", *group_cols]]))
