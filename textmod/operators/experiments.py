@@ -6,7 +6,7 @@ aggregation per arm; the arm table (experiments x arms rows) is all that is join
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -18,15 +18,20 @@ def arm_stats(units: DataFrame, metric: str = "y") -> DataFrame:
 
 def welch_compare(units: DataFrame, metric: str = "y", control: str = "control") -> DataFrame:
     """Each non-control arm against control: difference of means, standard error, Welch's t
-    (null when the error is 0) and Welch-Satterthwaite degrees of freedom (null if undefined)."""
+    (null when the error is 0) and Welch-Satterthwaite degrees of freedom (null if undefined).
+
+    Arm statistics are computed once; each arm reads its experiment's control row through a
+    window over that small table, so the units are not aggregated twice."""
     s = arm_stats(units, metric)
-    c = s.where(F.col("arm") == control).select(
-        "experiment", F.col("n").alias("n_control"), F.col("mean").alias("mean_control"),
-        F.col("var").alias("_var_c"))
-    a = s.where(F.col("arm") != control).select(
-        "experiment", "arm", F.col("n").alias("n_arm"), F.col("mean").alias("mean_arm"),
-        F.col("var").alias("_var_a"))
-    j = a.join(c, "experiment", "inner")
+    w = Window.partitionBy("experiment")
+    is_c = F.col("arm") == control
+    j = (s.withColumn("n_control", F.max(F.when(is_c, F.col("n"))).over(w))
+         .withColumn("mean_control", F.max(F.when(is_c, F.col("mean"))).over(w))
+         .withColumn("_var_c", F.max(F.when(is_c, F.col("var"))).over(w))
+         .withColumn("_has_c", F.max(is_c.cast("int")).over(w))
+         .where((F.col("_has_c") == 1) & ~is_c)
+         .select("experiment", "arm", F.col("n").alias("n_arm"), F.col("mean").alias("mean_arm"),
+                 F.col("var").alias("_var_a"), "n_control", "mean_control", "_var_c"))
     va = F.col("_var_a") / F.col("n_arm")
     vc = F.col("_var_c") / F.col("n_control")
     se = F.sqrt(va + vc)

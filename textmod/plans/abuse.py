@@ -73,3 +73,16 @@ HEAVY_HITTERS_SQL = f"""
 WITH c AS (SELECT request_id, min(text) AS text FROM requests GROUP BY request_id)
 SELECT {_NORM} AS norm_text, count(*) AS n FROM c WHERE {_NORM} IS NOT NULL
 GROUP BY 1 ORDER BY n DESC, norm_text LIMIT 100"""
+
+
+def _repeat_offenders_sql() -> str:
+    from textmod.plans.moderation import _decisions_cte
+
+    return "WITH" + _decisions_cte() + """,
+per AS (SELECT user_id, CAST(event_ts AS DATE) AS day, count(*) AS b FROM dec WHERE verdict = 'BLOCK' GROUP BY 1, 2),
+roll AS (SELECT user_id, day, sum(b) OVER (PARTITION BY user_id ORDER BY day
+                                        RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS blocks FROM per)
+SELECT user_id, min(day) AS first_day, arg_min(blocks, day) AS blocks FROM roll WHERE blocks >= 3 GROUP BY user_id"""
+
+
+REPEAT_OFFENDERS_SQL = _repeat_offenders_sql()

@@ -84,3 +84,102 @@ def monitor_drift_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     c = rq.canonical_requests(read_table(spark, data_dir, "requests"))
     cur = c.select(rq.utc_day("event_ts").alias("day"), word_count_bin("text").alias("bin"), F.lit(1).alias("n"))
     return drift.population_stability(cur, base, ["day"])
+
+
+# --- Independent SQL statements (DuckDB dialect) ---------------------------------------------
+
+_FEB_SQL = "event_ts >= TIMESTAMPTZ '2026-02-01 00:00:00+00' AND event_ts < TIMESTAMPTZ '2026-03-01 00:00:00+00'"
+_JAN_SQL = "event_ts >= TIMESTAMPTZ '2026-01-01 00:00:00+00' AND event_ts < TIMESTAMPTZ '2026-02-01 00:00:00+00'"
+
+
+def _welch_sql(units: str, metric: str, extra: str = "") -> str:
+    return f"""
+s AS (SELECT experiment, arm, count(*) AS n, avg({metric}) AS mean, var_samp({metric}) AS var
+      FROM {units} GROUP BY experiment, arm),
+j AS (SELECT a.experiment, a.arm, c.n AS n_control, a.n AS n_arm, c.mean AS mean_control,
+             a.mean AS mean_arm, a.var / a.n AS va, c.var / c.n AS vc
+      FROM s a JOIN s c ON a.experiment = c.experiment AND c.arm = 'control' AND a.arm <> 'control'),
+w AS (SELECT *, mean_arm - mean_control AS diff, sqrt(va + vc) AS se,
+             (CASE WHEN n_arm > 1 THEN va * va / (n_arm - 1) END)
+             + (CASE WHEN n_control > 1 THEN vc * vc / (n_control - 1) END) AS den
+      FROM j)
+SELECT experiment, arm, {extra} n_control, n_arm, mean_control, mean_arm, diff, se,
+       CASE WHEN se <> 0 THEN diff / se END AS t,
+       CASE WHEN den <> 0 THEN (va + vc) * (va + vc) / den END AS df
+FROM w"""
+
+
+_UNITS_SQL = f"""
+units AS (SELECT DISTINCT experiment, user_id, arm FROM assignments),
+yy AS (SELECT user_id, count(DISTINCT request_id) AS y FROM requests WHERE {_FEB_SQL} GROUP BY user_id),
+xx AS (SELECT user_id, count(DISTINCT request_id) AS x FROM requests WHERE {_JAN_SQL} GROUP BY user_id),
+u AS (SELECT experiment, arm, CAST(coalesce(yy.y, 0) AS DOUBLE) AS y, CAST(coalesce(xx.x, 0) AS DOUBLE) AS x
+      FROM units LEFT JOIN yy USING (user_id) LEFT JOIN xx USING (user_id)),"""
+
+AB_TEST_SQL = "WITH" + _UNITS_SQL + _welch_sql("u", "y")
+
+CUPED_SQL = "WITH" + _UNITS_SQL + """
+pe AS (SELECT experiment,
+              CASE WHEN coalesce(var_samp(x), 0) <> 0 THEN covar_samp(x, y) / var_samp(x) ELSE 0 END AS theta,
+              avg(x) AS mx FROM u GROUP BY experiment),
+a AS (SELECT u.*, pe.theta, y - pe.theta * (x - pe.mx) AS ya FROM u JOIN pe USING (experiment)),
+vr AS (SELECT experiment, 1 - var_samp(ya) / nullif(var_samp(y), 0) AS variance_removed FROM a GROUP BY experiment),
+r AS (WITH""" + _welch_sql("a", "ya") + """)
+SELECT r.experiment, r.arm, pe.theta, r.diff, r.se, r.t, r.df, vr.variance_removed
+FROM r JOIN pe USING (experiment) JOIN vr USING (experiment)"""
+
+
+def _block_rate_sql() -> str:
+    from textmod.plans.moderation import _decisions_cte
+
+    return ("WITH" + _decisions_cte() + """,
+units AS (SELECT DISTINCT experiment, user_id, arm FROM assignments),
+yy AS (SELECT user_id, avg(CASE WHEN verdict = 'BLOCK' THEN 1.0 ELSE 0.0 END) AS y FROM dec
+       WHERE """ + _FEB_SQL + """ GROUP BY user_id),
+u AS (SELECT experiment, arm, y FROM units JOIN yy USING (user_id)),""" + _welch_sql("u", "y")
+            .replace("SELECT experiment, arm,  n_control, n_arm, mean_control, mean_arm, diff, se,",
+                     "SELECT experiment, arm, n_control, n_arm, diff, se,"))
+
+
+BLOCK_RATE_TEST_SQL = _block_rate_sql()
+
+_WORD_BIN_SQL = r"""CASE WHEN text IS NULL THEN 'null' ELSE (CASE
+  WHEN len(regexp_extract_all(text, '[^ \t\n\r\f\x0B]+')) = 0 THEN '0'
+  WHEN len(regexp_extract_all(text, '[^ \t\n\r\f\x0B]+')) <= 2 THEN '1-2'
+  WHEN len(regexp_extract_all(text, '[^ \t\n\r\f\x0B]+')) <= 5 THEN '3-5'
+  WHEN len(regexp_extract_all(text, '[^ \t\n\r\f\x0B]+')) <= 10 THEN '6-10'
+  WHEN len(regexp_extract_all(text, '[^ \t\n\r\f\x0B]+')) <= 20 THEN '11-20'
+  WHEN len(regexp_extract_all(text, '[^ \t\n\r\f\x0B]+')) <= 50 THEN '21-50'
+  ELSE '51+' END) END"""
+
+_PSI_SQL = """
+bins AS (SELECT DISTINCT g, bin FROM (SELECT g, bin FROM cur UNION ALL SELECT g, bin FROM base_g)),
+pq AS (
+  SELECT b.g, b.bin,
+         greatest(coalesce((SELECT n FROM base_g x WHERE x.g = b.g AND x.bin = b.bin), 0)
+                  / (SELECT sum(n) FROM base_g x WHERE x.g = b.g), 1e-6) AS p,
+         greatest(coalesce((SELECT n FROM cur x WHERE x.g = b.g AND x.bin = b.bin), 0)
+                  / (SELECT sum(n) FROM cur x WHERE x.g = b.g), 1e-6) AS q
+  FROM bins b
+)
+SELECT g, sum((q - p) * ln(q / p)) AS psi, sum((q - p) * ln(q / p)) > 0.2 AS alert FROM pq GROUP BY g"""
+
+MONITOR_DRIFT_SQL = f"""
+WITH canon AS (SELECT request_id, min(text) AS text, min(event_ts) AS event_ts FROM requests GROUP BY request_id),
+days AS (SELECT DISTINCT CAST(event_ts AS DATE) AS g FROM canon),
+base AS (SELECT {_WORD_BIN_SQL.replace('text', 'comment_text')} AS bin, count(*) AS n FROM train_comments GROUP BY 1),
+base_g AS (SELECT d.g, b.bin, b.n FROM days d, base b),
+cur AS (SELECT CAST(event_ts AS DATE) AS g, {_WORD_BIN_SQL} AS bin, count(*) AS n FROM canon GROUP BY 1, 2),
+""" + _PSI_SQL
+
+DETECT_DRIFT_SQL = f"""
+WITH canon AS (SELECT request_id, min(text) AS text, min(lang) AS lang, min(event_ts) AS event_ts
+               FROM requests GROUP BY request_id),
+feat AS (
+  SELECT 'lang' AS g, coalesce(lang, chr(0) || 'null') AS bin, {_JAN_SQL} AS is_base, {_FEB_SQL} AS is_cur FROM canon
+  UNION ALL
+  SELECT 'word_count', {_WORD_BIN_SQL}, {_JAN_SQL}, {_FEB_SQL} FROM canon
+),
+base_g AS (SELECT g, bin, count(*) AS n FROM feat WHERE is_base GROUP BY 1, 2),
+cur AS (SELECT g, bin, count(*) AS n FROM feat WHERE is_cur GROUP BY 1, 2),
+""" + _PSI_SQL
