@@ -1,63 +1,76 @@
 """Dawid-Skene: each item's true class and each annotator's confusion matrix, fitted jointly
 by expectation maximisation over all votes.
 
-The votes table (one row per vote) is hash-partitioned by item once and cached.  Each round is
-one Spark job:
-* E step: votes joined to a parameter table of log confusion entries (one row per annotator,
-  broadcast - its size is checked) and summed per item, plus the log prior, then normalised.
-  Votes are already partitioned by item, so this needs no shuffle of votes;
-* M step: posteriors joined back to votes (same partitioning) and summed per annotator into
-  nine expected counts, with each item's share of the prior and the largest change of any
-  posterior since the previous round; partial sums are combined map-side.
+The votes table (one row per vote, with its item's vote count) is hash-partitioned by item once
+and cached.  Each round is one Spark job over it:
+* E step: votes joined to a parameter table (one row per annotator, broadcast - the number of
+  annotators is checked once up front) and summed per item.  The table carries the log
+  confusion entries and log prior of this round and of the previous one, so the same pass
+  gives the posteriors under both and the largest change of any posterior, with nothing
+  cached between rounds.  Votes are already partitioned by item, so this needs no shuffle;
+* M step: posteriors joined back to the votes (same partitioning) and summed per annotator into
+  nine expected counts and each item's share of the prior; partial sums are combined map-side.
 Only the parameters - annotators x 9 numbers and a prior of 3 - come back to the driver, like
-the coefficients of any iterative MLlib model.  Each round's plan starts from the cached votes
-and a small parameter table, so it does not grow with the number of rounds.
+the coefficients of any iterative MLlib model.  All round-specific numbers travel in the
+parameter table rather than as literals, so every round runs the same plan and the same
+generated code; the plan does not grow with the number of rounds.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_ANNOTATORS = 200_000
 
 
-def _posteriors(votes: DataFrame, theta: DataFrame | None, log_prior: list[float] | None, k: int) -> DataFrame:
-    """(item, t0..t{k-1}): vote shares when ``theta`` is None, else the E step."""
-    if theta is None:
-        return votes.groupBy("item").agg(*[F.avg((F.col("label") == c).cast("double")).alias(f"t{c}")
-                                           for c in range(k)])
-    j = votes.join(F.broadcast(theta), "annotator")
-    terms = [F.sum(F.element_at(F.col("lt"), F.col("label") + F.lit(c * k + 1))).alias(f"_lg{c}") for c in range(k)]
-    lg = j.groupBy("item").agg(*terms)
-    logs = [F.col(f"_lg{c}") + F.lit(log_prior[c]) for c in range(k)]
+def _softmax(logs: list[Column]) -> list[Column]:
     m = F.greatest(*logs)
     exps = [F.exp(x - m) for x in logs]
     total = exps[0]
     for e in exps[1:]:
         total = total + e
-    return lg.select("item", *[(e / total).alias(f"t{c}") for c, e in enumerate(exps)])
-
-
-def _m_step(votes: DataFrame, current: DataFrame, previous: DataFrame | None, k: int, smoothing: float,
-            n_items: int):
-    cur = current
-    if previous is not None:
-        old = previous.select("item", *[F.col(f"t{c}").alias(f"o{c}") for c in range(k)])
-        cur = cur.join(old, "item").withColumn(
-            "delta", F.greatest(*[F.abs(F.col(f"t{c}") - F.col(f"o{c}")) for c in range(k)]))
-    else:
-        cur = cur.withColumn("delta", F.lit(None).cast("double"))
-    ex = votes.join(cur, "item")
+    return [e / total for e in exps]
+
+
+def _log_terms(votes: DataFrame, table: DataFrame, k: int, cols: list[str]) -> DataFrame:
+    """Per item: for each array column of ``table`` and class c, the sum of the log confusion
+    entries of the item's votes; the prior columns and vote shares come along."""
+    j = votes.join(F.broadcast(table), "annotator")
+    sums = [F.sum(F.element_at(F.col(a), F.col("label") + F.lit(c * k + 1))).alias(f"_{a}{c}")
+            for a in cols for c in range(k)]
+    shares = [F.avg((F.col("label") == c).cast("double")).alias(f"_sh{c}") for c in range(k)]
+    extra = [F.max(x).alias(x) for x in table.columns if x not in ("annotator", *cols)]
+    return j.groupBy("item").agg(*sums, *shares, *extra)
+
+
+def _posteriors(votes: DataFrame, table: DataFrame, k: int) -> DataFrame:
+    """(item, t0..t{k-1}) under the log confusion entries ``lt`` and log prior ``lp``."""
+    g = _log_terms(votes, table, k, ["lt"])
+    post = _softmax([F.col(f"_lt{c}") + F.element_at("lp", c + 1) for c in range(k)])
+    return g.select("item", *[p.alias(f"t{c}") for c, p in enumerate(post)])
+
+
+def _posteriors_and_change(votes: DataFrame, table: DataFrame, k: int) -> DataFrame:
+    """(item, t0..t{k-1}, delta): posteriors under ``lt``/``lp`` and their largest change from
+    the previous posteriors - under ``lo``/``lpo``, or the vote shares when ``first``."""
+    g = _log_terms(votes, table, k, ["lt", "lo"])
+    new = _softmax([F.col(f"_lt{c}") + F.element_at("lp", c + 1) for c in range(k)])
+    old = _softmax([F.col(f"_lo{c}") + F.element_at("lpo", c + 1) for c in range(k)])
+    old = [F.when(F.col("first"), F.col(f"_sh{c}")).otherwise(o) for c, o in enumerate(old)]
+    delta = F.greatest(*[F.abs(n - o) for n, o in zip(new, old)])
+    return g.select("item", *[p.alias(f"t{c}") for c, p in enumerate(new)], delta.alias("delta"))
+
+
+def _m_step(votes: DataFrame, post: DataFrame, k: int, smoothing: float, n_items: int):
+    """Parameters re-estimated from the posteriors ``post``, and the largest ``delta`` in it."""
+    ex = votes.join(post, "item")
     sums = [F.sum(F.when(F.col("label") == l_, F.col(f"t{c}")).otherwise(0.0)).alias(f"s{c}_{l_}")
             for c in range(k) for l_ in range(k)]
     shares = [F.sum(F.col(f"t{c}") / F.col("n")).alias(f"q{c}") for c in range(k)]
-    rows = (ex.groupBy("annotator").agg(*sums, *shares, F.max("delta").alias("d"))
-            .limit(MAX_ANNOTATORS + 1).collect())
-    if len(rows) > MAX_ANNOTATORS:
-        raise ValueError(f"more than {MAX_ANNOTATORS} annotators")
+    rows = ex.groupBy("annotator").agg(*sums, *shares, F.max("delta").alias("d")).collect()
     prior = [sum(r[f"q{c}"] for r in rows) for c in range(k)]
     log_prior = [math.log((prior[c] + smoothing) / (n_items + k * smoothing)) for c in range(k)]
     params = []
@@ -79,27 +92,38 @@ def fit_dawid_skene(votes: DataFrame, k: int = 3, smoothing: float = 0.01, tol:
     spark = votes.sparkSession
     v = (votes.select("item", "annotator", F.col("label").cast("int").alias("label"))
          .repartition("item"))
-    v = v.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("item"))).cache()
-    n_items = v.select("item").distinct().count()
-    schema = v.schema["annotator"].dataType.simpleString()
+    # Per-item vote counts by aggregation and join (both keep the item partitioning), so a
+    # very large item is combined map-side rather than held whole by one task.
+    v = v.join(v.groupBy("item").agg(F.count(F.lit(1)).alias("n")), "item").cache()
+    sizes = v.agg(F.count_distinct("item").alias("items"), F.count_distinct("annotator").alias("ann")).first()
+    if sizes["ann"] > MAX_ANNOTATORS:
+        v.unpersist()
+        raise ValueError(f"more than {MAX_ANNOTATORS} annotators")
+    n_items = sizes["items"]
+    a_type = v.schema["annotator"].dataType.simpleString()
 
-    def table(params):
-        return spark.createDataFrame(params, f"annotator {schema}, lt array<double>")
+    def table(params, log_prior, previous=None, prev_prior=None):
+        old = dict(previous) if previous is not None else {}
+        rows = [(a, lt, old.get(a, lt), log_prior, prev_prior or log_prior, previous is None)
+                for a, lt in params]
+        return spark.createDataFrame(
+            rows, f"annotator {a_type}, lt array<double>, lo array<double>, lp array<double>, "
+                  "lpo array<double>, first boolean")
 
-    previous = _posteriors(v, None, None, k).cache()
-    params, log_prior, _ = _m_step(v, previous, None, k, smoothing, n_items)
+    # Round 0: parameters from the vote shares.
+    shares = v.groupBy("item").agg(*[F.avg((F.col("label") == c).cast("double")).alias(f"t{c}")
+                                     for c in range(k)]).withColumn("delta", F.lit(None).cast("double"))
+    params, log_prior, _ = _m_step(v, shares, k, smoothing, n_items)
+    previous, prev_prior = None, None
     rounds = 0
     for rounds in range(1, max_rounds + 1):
-        # Each round's posteriors depend only on the cached votes and the small parameter
-        # table, and are cached for the next round's change measure.
-        current = _posteriors(v, table(params), log_prior, k).cache()
-        params, next_prior, delta = _m_step(v, current, previous, k, smoothing, n_items)
-        previous.unpersist()
-        previous = current
+        post = _posteriors_and_change(v, table(params, log_prior, previous, prev_prior), k)
+        next_params, next_prior, delta = _m_step(v, post, k, smoothing, n_items)
         if delta is None or delta <= tol or rounds == max_rounds:
             break
-        log_prior = next_prior
-    return previous, rounds
+        previous, prev_prior = params, log_prior
+        params, log_prior = next_params, next_prior
+    return _posteriors(v, table(params, log_prior), k), rounds
 
 
 def dawid_skene_labels(votes: DataFrame, classes: list[str], **kw) -> DataFrame:
