@@ -1,11 +1,14 @@
 """Near-duplicate texts by MinHash locality-sensitive hashing on word three-gram sets.
 
 Plan:
-1. one row per (text, shingle hash), exploded from the text's distinct three-grams;
-2. ``bands * rows`` seeded min-hashes per text in one hash aggregation (codegen'd, partial
+1. distinct texts, their shingle sets and a 64-bit id each, written once to the shared
+   checkpoint folder (the id is stored with the text, so every later read sees the same one);
+2. one row per (id, shingle hash), exploded from the text's distinct three-grams;
+3. ``bands * rows`` seeded min-hashes per id in one hash aggregation (codegen'd, partial
    aggregation in every map task), where each min-hash is ``min(xxhash64(shingle, seed))``;
-3. one row per (text, band signature), self-joined on the signature to propose pairs;
-4. candidate pairs deduplicated, then their exact Jaccard index computed from the shingle sets
+4. one row per (id, band signature), self-joined on the signature to propose id pairs; the
+   pairs are deduplicated as two longs, so no text is shuffled while candidates are formed;
+5. only then are the two texts and shingle sets joined back, the exact Jaccard index computed
    and filtered, so every reported pair is truly similar.
 
 With ``bands=20, rows=7`` a pair at Jaccard 0.8 is proposed with probability
@@ -39,26 +42,27 @@ def near_duplicate_pairs(texts: DataFrame, text: str = "text", threshold: float
             .where(F.size(F.split(F.col("t"), " ")) >= n)
             .withColumn("_w", F.split(F.col("t"), " "))
             .withColumn("sh", word_shingles(F.col("_w"), n)).drop("_w"))
-    # The shingled texts feed four branches of the plan; materialise them once in the
-    # shared checkpoint folder instead of recomputing the normalisation for each branch.
+    # The shingled texts feed several branches of the plan; materialise them once, with their
+    # ids, in the shared checkpoint folder instead of recomputing the normalisation per branch.
     checkpoint_root(texts.sparkSession)
-    docs = docs.checkpoint(eager=True)
-    exploded = (docs.select("t", F.explode("sh").alias("s"))
-                .select("t", F.xxhash64("s").alias("h")))
+    docs = docs.withColumn("id", F.monotonically_increasing_id()).checkpoint(eager=True)
+    exploded = (docs.select("id", F.explode("sh").alias("s"))
+                .select("id", F.xxhash64("s").alias("h")))
     k = bands * rows
-    mins = exploded.groupBy("t").agg(*[F.min(F.xxhash64(F.col("h"), F.lit(i))).alias(f"m{i}")
-                                       for i in range(k)])
-    band_sigs = mins.select("t", F.explode(F.array(*[
+    mins = exploded.groupBy("id").agg(*[F.min(F.xxhash64(F.col("h"), F.lit(i))).alias(f"m{i}")
+                                        for i in range(k)])
+    band_sigs = mins.select("id", F.explode(F.array(*[
         F.struct(F.lit(b).alias("band"),
                  F.xxhash64(*[F.col(f"m{b * rows + r}") for r in range(rows)]).alias("sig"))
-        for b in range(bands)])).alias("bs")).select("t", "bs.band", "bs.sig")
-    left = band_sigs.select(F.col("t").alias("text_a"), "band", "sig")
-    right = band_sigs.select(F.col("t").alias("text_b"), "band", "sig")
-    cand = (left.join(right, ["band", "sig"], "inner").where(F.col("text_a") < F.col("text_b"))
-            .select("text_a", "text_b").distinct())
-    sa = docs.select(F.col("t").alias("text_a"), F.col("sh").alias("sa"))
-    sb = docs.select(F.col("t").alias("text_b"), F.col("sh").alias("sb"))
-    scored = (cand.join(sa, "text_a").join(sb, "text_b")
+        for b in range(bands)])).alias("bs")).select("id", "bs.band", "bs.sig")
+    left = band_sigs.select(F.col("id").alias("id_a"), "band", "sig")
+    right = band_sigs.select(F.col("id").alias("id_b"), "band", "sig")
+    cand = (left.join(right, ["band", "sig"], "inner").where(F.col("id_a") < F.col("id_b"))
+            .select("id_a", "id_b").distinct())
+    sa = docs.select(F.col("id").alias("id_a"), F.col("t").alias("ta"), F.col("sh").alias("sa"))
+    sb = docs.select(F.col("id").alias("id_b"), F.col("t").alias("tb"), F.col("sh").alias("sb"))
+    scored = (cand.join(sa, "id_a").join(sb, "id_b")
               .withColumn("jaccard", F.size(F.array_intersect("sa", "sb"))
                           / F.size(F.array_union("sa", "sb"))))
-    return scored.where(F.col("jaccard") >= threshold).select("text_a", "text_b", "jaccard")
+    return (scored.where(F.col("jaccard") >= threshold)
+            .select(F.least("ta", "tb").alias("text_a"), F.greatest("ta", "tb").alias("text_b"), "jaccard"))
