@@ -271,6 +271,35 @@ UNION ALL
 SELECT 'posts', split, count(*) FROM loaded GROUP BY split"""
 
 
+
+def _training_table_sql() -> str:
+    from textmod.plans.annotation import _CHECKED_CTE, _TAX
+
+    flags = ", ".join(f"CASE WHEN {f} = 1 THEN '{f}' END" for f in COMMENT_FLAGS)
+    return ("WITH" + _COMMENTS_CTE + "," + _POSTS_CTE + "," + _CHECKED_CTE + f""",
+lm AS (SELECT DISTINCT * FROM label_map),
+cf AS (SELECT split, id, unnest(list_filter([{flags}], lambda x: x IS NOT NULL)) AS sl FROM comments),
+cm AS (SELECT cf.split, cf.id, list(lm.label) AS ls FROM cf
+       JOIN lm ON lm.source = 'comments' AND lm.source_label = cf.sl GROUP BY cf.split, cf.id),
+pm AS (SELECT source_label, list(label) AS ls FROM lm WHERE source = 'posts' GROUP BY source_label),
+tc AS (SELECT task_id, min(text) AS text, count(*) AS annotators, list(labels) AS all_labels
+       FROM valid GROUP BY task_id),
+tl AS (SELECT task_id, text,
+              list_filter({_TAX}, lambda t: 2 * len(list_filter(all_labels, lambda x: list_contains(x, t)))
+                                            > annotators) AS ls FROM tc)
+SELECT 'comments' AS source, c.id, c.split, c.comment_text AS text,
+       coalesce((SELECT {_TIDY} FROM cm WHERE cm.id = c.id AND cm.split = c.split), ['clean']) AS labels
+FROM comments c
+UNION ALL
+SELECT 'posts', k.id, k.split, array_to_string(k.post_tokens, ' '),
+       (SELECT {_TIDY} FROM pm WHERE pm.source_label = k.consensus)
+FROM consensus k WHERE k.consensus IS NOT NULL
+UNION ALL
+SELECT 'tasks', CAST(task_id AS VARCHAR), 'train', text, {_TIDY} FROM tl WHERE len(ls) > 0""")
+
+
+TRAINING_TABLE_SQL = _training_table_sql()
+
 def corpus_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, null and empty texts, duplicates, positive share and word-count quartiles of each
     text source: training comments, tweets, scored comments and requests."""
