@@ -15,12 +15,19 @@ from textmod.operators.requests import utc_day
 
 def copy_campaigns(requests: DataFrame, k: int = 5, window: str = "1 hour") -> DataFrame:
     """(window, normalised text) pairs sent by at least ``k`` distinct users.  Input rows may
-    repeat a request; each request_id counts once.  Works on batch and streaming frames."""
+    repeat a request; each request_id counts once.
+
+    A request's rows share one user, text and event time, so distinct requests are counted per
+    (window, text, user) first and summed per (window, text), where distinct users are simply
+    rows.  Both steps aggregate partially before their shuffle and no row is duplicated for a
+    second distinct count; a hot text sends at most one row per user from each map task."""
     norm = (requests.withColumn("norm_text", normalise_text("text"))
             .where(F.col("norm_text").isNotNull())
-            .withColumn("_w", F.window("event_ts", window)))
-    g = norm.groupBy(F.col("_w.start").alias("window_start"), "norm_text").agg(
-        F.countDistinct("user_id").alias("users"), F.countDistinct("request_id").alias("requests"))
+            .withColumn("window_start", F.window("event_ts", window).start))
+    per_user = norm.groupBy("window_start", "norm_text", "user_id").agg(
+        F.countDistinct("request_id").alias("_r"))
+    g = per_user.groupBy("window_start", "norm_text").agg(
+        F.count(F.lit(1)).alias("users"), F.sum("_r").alias("requests"))
     return g.where(F.col("users") >= k)
 
 
