@@ -6,12 +6,13 @@ and cached.  Each round is one Spark job over it:
 * E step: votes joined to a parameter table (one row per annotator) and summed per item.  The
   table carries the log confusion entries and log prior of this round and of the previous one,
   so the same pass gives the posteriors under both and the largest change of any posterior,
-  with nothing cached between rounds.  Votes are already partitioned by item, so this needs no shuffle;
+  with nothing cached between rounds.  Votes are already partitioned by item, so this needs no
+  shuffle;
 * M step: posteriors joined back to the votes (same partitioning) and summed per annotator into
   nine expected counts and each item's share of the prior; partial sums are combined map-side.
 Up to ``max_collected`` annotators, the parameters - annotators x 9 numbers and a prior of 3 -
-come back to the driver, like the coefficients of any iterative MLlib model.  Beyond that they stay
-in Spark: each round's table is computed by expressions, written below the checkpoint folder
+come back to the driver, like the coefficients of any iterative MLlib model.  Beyond that they
+stay in Spark: each round's table is computed by expressions, written below the checkpoint folder
 (which also cuts the lineage) and joined by Spark's size-checked join selection, and only the
 prior and the largest change come back.  On the collected path the table is broadcast and all
 round-specific numbers travel in it rather than as literals, so every round runs the same plan
