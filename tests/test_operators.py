@@ -2,6 +2,7 @@
 
 import itertools
 import json
+import math
 import random
 
 import pytest
@@ -184,3 +185,51 @@ def test_near_duplicates_against_brute_force(spark):
     assert set(got) <= set(truth)
     assert all(got[p] == pytest.approx(truth[p]) for p in got)
     assert len(got) >= 0.9 * len(truth)
+
+
+def _brute_cuped(units):
+    import statistics as st
+
+    out = {}
+    for e in sorted({u[0] for u in units}):
+        us = [u for u in units if u[0] == e]
+        xs, ys = [u[3] for u in us], [u[2] for u in us]
+        vx = st.variance(xs) if len(xs) > 1 else None
+        theta = st.covariance(xs, ys) / vx if vx else 0.0
+        mx = st.mean(xs)
+        adj = [(u[1], u[2] - theta * (u[3] - mx)) for u in us]
+        vy = st.variance(ys) if len(ys) > 1 else None
+        va = st.variance([a for _, a in adj]) if len(adj) > 1 else None
+        removed = 1 - va / vy if vy else None
+        arms = {a: [v for arm, v in adj if arm == a] for a in {u[1] for u in us}}
+        if "control" not in arms:
+            continue
+        c = arms["control"]
+        for a, vals in arms.items():
+            if a == "control":
+                continue
+            diff = st.mean(vals) - st.mean(c)
+            va_ = st.variance(vals) / len(vals) if len(vals) > 1 else None
+            vc_ = st.variance(c) / len(c) if len(c) > 1 else None
+            se = math.sqrt(va_ + vc_) if va_ is not None and vc_ is not None else None
+            out[(e, a)] = (theta, diff, se, removed)
+    return out
+
+
+def test_cuped_against_brute_force(spark):
+    rnd = random.Random(11)
+    units = [("e1", rnd.choice(["control", "b", "c"]), float(rnd.randint(0, 9)), float(rnd.randint(0, 5)))
+             for _ in range(300)]
+    units += [("e2", "control", 3.0, 2.0), ("e2", "control", 5.0, 2.0), ("e2", "b", 4.0, 2.0)]  # constant x, one-unit arm
+    units += [("e3", "b", 1.0, 1.0), ("e3", "c", 2.0, 3.0)]  # no control arm
+    df = spark.createDataFrame(units, "experiment string, arm string, y double, x double")
+    got = {(r.experiment, r.arm): r for r in experiments.cuped_compare(df).collect()}
+    want = _brute_cuped(units)
+    assert set(got) == set(want)
+    for k, (theta, diff, se, removed) in want.items():
+        r = got[k]
+        assert r.theta == pytest.approx(theta, abs=1e-9)
+        assert r.diff == pytest.approx(diff, abs=1e-9)
+        assert (r.se is None) == (se is None) and (se is None or r.se == pytest.approx(se, abs=1e-9))
+        assert (r.variance_removed is None) == (removed is None)
+        assert removed is None or r.variance_removed == pytest.approx(removed, abs=1e-9)

@@ -6,7 +6,7 @@ aggregation per arm; the arm table (experiments x arms rows) is all that is join
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -18,11 +18,14 @@ def arm_stats(units: DataFrame, metric: str = "y") -> DataFrame:
 
 def welch_compare(units: DataFrame, metric: str = "y", control: str = "control") -> DataFrame:
     """Each non-control arm against control: difference of means, standard error, Welch's t
-    (null when the error is 0) and Welch-Satterthwaite degrees of freedom (null if undefined).
+    (null when the error is 0) and Welch-Satterthwaite degrees of freedom (null if undefined)."""
+    return welch_from_stats(arm_stats(units, metric), control)
 
-    Arm statistics are computed once; each arm reads its experiment's control row through a
-    window over that small table, so the units are not aggregated twice."""
-    s = arm_stats(units, metric)
+
+def welch_from_stats(s: DataFrame, control: str = "control", extra: tuple[str, ...] = ()) -> DataFrame:
+    """Welch's comparison from an arm table (experiment, arm, n, mean, var, *extra).  Each arm
+    reads its experiment's control row through a window over that small table, so the units
+    behind it are aggregated once; ``extra`` columns of the arm rows are kept."""
     w = Window.partitionBy("experiment")
     is_c = F.col("arm") == control
     j = (s.withColumn("n_control", F.max(F.when(is_c, F.col("n"))).over(w))
@@ -31,7 +34,7 @@ def welch_compare(units: DataFrame, metric: str = "y", control: str = "control")
          .withColumn("_has_c", F.max(is_c.cast("int")).over(w))
          .where((F.col("_has_c") == 1) & ~is_c)
          .select("experiment", "arm", F.col("n").alias("n_arm"), F.col("mean").alias("mean_arm"),
-                 F.col("var").alias("_var_a"), "n_control", "mean_control", "_var_c"))
+                 F.col("var").alias("_var_a"), "n_control", "mean_control", "_var_c", *extra))
     va = F.col("_var_a") / F.col("n_arm")
     vc = F.col("_var_c") / F.col("n_control")
     se = F.sqrt(va + vc)
@@ -42,29 +45,46 @@ def welch_compare(units: DataFrame, metric: str = "y", control: str = "control")
             .withColumn("t", F.when(F.col("se") != 0, F.col("diff") / F.col("se")))
             .withColumn("df", dof)
             .select("experiment", "arm", F.col("n_control").cast("bigint"), F.col("n_arm").cast("bigint"),
-                    "mean_control", "mean_arm", "diff", "se", "t", "df"))
-
-
-def cuped_adjust(units: DataFrame, metric: str = "y", covariate: str = "x") -> DataFrame:
-    """Adds ``y_adj = y - theta (x - mean x)`` per experiment, with the pooled
-    ``theta = cov(x, y) / var(x)`` (0 when var(x) is 0 or undefined), and ``theta`` and
-    ``variance_removed = 1 - var(y_adj) / var(y)`` as columns."""
-    per_exp = units.groupBy("experiment").agg(
-        F.covar_samp(covariate, metric).alias("_cov"), F.var_samp(covariate).alias("_vx"),
-        F.avg(covariate).alias("_mx"))
-    per_exp = per_exp.withColumn(
-        "theta", F.when(F.coalesce(F.col("_vx"), F.lit(0.0)) != 0, F.col("_cov") / F.col("_vx")).otherwise(0.0))
-    adj = (units.join(per_exp.select("experiment", "theta", "_mx"), "experiment", "inner")
-           .withColumn("y_adj", F.col(metric) - F.col("theta") * (F.col(covariate) - F.col("_mx"))))
-    removed = adj.groupBy("experiment").agg(
-        (1 - F.try_divide(F.var_samp("y_adj"), F.var_samp(metric))).alias("variance_removed"))
-    return adj.drop("_mx").join(removed, "experiment", "inner")
+                    "mean_control", "mean_arm", "diff", "se", "t", "df", *extra))
 
 
 def cuped_compare(units: DataFrame, metric: str = "y", covariate: str = "x",
                   control: str = "control") -> DataFrame:
-    adj = cuped_adjust(units, metric, covariate)
-    per_exp = adj.select("experiment", "theta", "variance_removed").distinct()
-    w = welch_compare(adj, "y_adj", control)
-    return (w.join(per_exp, "experiment", "inner")
-            .select("experiment", "arm", "theta", "diff", "se", "t", "df", "variance_removed"))
+    """Welch's comparison of ``y_adj = y - theta (x - mean x)``, with the pooled
+    ``theta = cov(x, y) / var(x)`` per experiment (0 when var(x) is 0 or undefined), plus
+    ``theta`` and ``variance_removed = 1 - var(y_adj) / var(y)`` over the experiment's units.
+
+    The units are aggregated once, to per-arm counts, means, variances and covariance.  The
+    experiment's pooled moments follow from those by the pairwise combination formulas (stable:
+    within-arm sums of squares plus the spread of the arm means), and the adjusted metric's
+    arm mean and variance are exact linear algebra: ``mean_y - theta (mean_x - pooled mean_x)``
+    and ``var_y + theta^2 var_x - 2 theta cov_xy``.  All of it runs on the arm table."""
+    x, y = F.col(covariate), F.col(metric)
+    s = units.groupBy("experiment", "arm").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(y).alias("_my"), F.avg(x).alias("_mx"),
+        F.var_samp(y).alias("_vy"), F.var_samp(x).alias("_vx"), F.covar_samp(x, y).alias("_cxy"))
+    w = Window.partitionBy("experiment")
+    n = F.col("n")
+    s = (s.withColumn("_n", F.sum(n).over(w))
+         .withColumn("_pmx", F.sum(n * F.col("_mx")).over(w) / F.col("_n"))
+         .withColumn("_pmy", F.sum(n * F.col("_my")).over(w) / F.col("_n")))
+    dx, dy = F.col("_mx") - F.col("_pmx"), F.col("_my") - F.col("_pmy")
+
+    def within(v: str) -> Column:
+        return F.coalesce((n - 1) * F.col(v), F.lit(0.0))
+
+    dof = F.when(F.col("_n") > 1, F.col("_n") - 1)
+    s = (s.withColumn("_pvx", F.sum(within("_vx") + n * dx * dx).over(w) / dof)
+         .withColumn("_pvy", F.sum(within("_vy") + n * dy * dy).over(w) / dof)
+         .withColumn("_pcxy", F.sum(within("_cxy") + n * dx * dy).over(w) / dof))
+    theta = F.when(F.coalesce(F.col("_pvx"), F.lit(0.0)) != 0, F.col("_pcxy") / F.col("_pvx")).otherwise(0.0)
+    s = s.withColumn("theta", theta)
+    th = F.col("theta")
+    pooled_adj = F.col("_pvy") + th * th * F.col("_pvx") - 2 * th * F.col("_pcxy")
+    arms = s.select(
+        "experiment", "arm", "n", "theta",
+        (F.col("_my") - th * dx).alias("mean"),
+        (F.col("_vy") + th * th * F.col("_vx") - 2 * th * F.col("_cxy")).alias("var"),
+        (1 - F.try_divide(pooled_adj, F.col("_pvy"))).alias("variance_removed"))
+    return welch_from_stats(arms, control, ("theta", "variance_removed")).select(
+        "experiment", "arm", "theta", "diff", "se", "t", "df", "variance_removed")
