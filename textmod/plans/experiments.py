@@ -63,17 +63,21 @@ def ab_test_block_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 NULL_LANG_BIN = "\u0000null"
 
 
-def _request_bins(c: DataFrame) -> DataFrame:
-    lang = c.select(F.lit("lang").alias("feature"), F.coalesce("lang", F.lit(NULL_LANG_BIN)).alias("bin"))
-    words = c.select(F.lit("word_count").alias("feature"), word_count_bin("text").alias("bin"))
-    return lang.unionByName(words).withColumn("n", F.lit(1))
-
-
 def detect_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """PSI of February's requests against January's on language and word count."""
+    """PSI of February's requests against January's on language and word count.
+
+    The canonical requests of both months are binned on both features in one pass and counted
+    once per (month, feature, bin); the baseline and current sides are read from that small
+    table, whose exchange Spark reuses."""
     c = rq.canonical_requests(read_table(spark, data_dir, "requests"))
-    base = _request_bins(c.where(_between("event_ts", JAN)))
-    cur = _request_bins(c.where(_between("event_ts", FEB)))
+    side = F.when(_between("event_ts", JAN), F.lit("base")).when(_between("event_ts", FEB), F.lit("cur"))
+    feats = F.array(
+        F.struct(F.lit("lang").alias("feature"), F.coalesce("lang", F.lit(NULL_LANG_BIN)).alias("bin")),
+        F.struct(F.lit("word_count").alias("feature"), word_count_bin("text").alias("bin")))
+    counts = (c.select(side.alias("side"), F.explode(feats).alias("f")).where(F.col("side").isNotNull())
+              .groupBy("side", "f.feature", "f.bin").agg(F.count(F.lit(1)).alias("n")))
+    base = counts.where(F.col("side") == "base").drop("side")
+    cur = counts.where(F.col("side") == "cur").drop("side")
     return drift.population_stability(cur, base, ["feature"], ["feature"])
 
 
