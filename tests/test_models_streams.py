@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 import tempfile
 
 import pytest
@@ -51,6 +52,19 @@ def test_classifier_save_load_and_shap_additivity(spark):
     assert a["1"]["toxic"] == pytest.approx(p, rel=1e-9)
 
 
+
+def test_linear_term_means_over_rows_of_known_truth(spark):
+    df = _training(spark)
+    truths = {"toxic": F.when(F.col("other") != -1, F.col("toxic"))}
+    clf, _ = fit_classifier(df, truths, "text", max_iter=5)
+    # Features are lower-cased runs of letters, so "w3" gives the token "w".
+    known = [set(re.findall(r"[^\W\d_]+", r.text.lower())) for r in df.collect() if r.other != -1]
+    got = {r.token: r.mean for r in linear_terms(clf, df, truths, "text").collect()}
+    assert set(got) == set(clf.vocabulary)
+    for token, mean in got.items():
+        assert mean == pytest.approx(sum(token in ws for ws in known) / len(known))
+
+
 def _reference_dawid_skene(votes, k=3, smoothing=0.01, tol=1e-6, max_rounds=200):
     items = sorted({i for i, _, _ in votes})
     by_item = {i: [(a, l) for j, a, l in votes if j == i] for i in items}
