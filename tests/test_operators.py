@@ -233,3 +233,22 @@ def test_cuped_against_brute_force(spark):
         assert (r.se is None) == (se is None) and (se is None or r.se == pytest.approx(se, abs=1e-9))
         assert (r.variance_removed is None) == (removed is None)
         assert removed is None or r.variance_removed == pytest.approx(removed, abs=1e-9)
+
+
+def test_nfc_udf_runs_where_the_package_is_not_importable(tmp_path):
+    import subprocess
+    import sys
+
+    from pyspark import cloudpickle
+
+    from textmod.functions import text
+
+    payload = tmp_path / "f.pkl"
+    payload.write_bytes(cloudpickle.dumps(text._nfc_udf.func))
+    code = ("import pickle, sys, pandas as pd; f = pickle.load(open(sys.argv[1], 'rb')); "
+            "print(f(pd.Series(['e\\u0301', None])).tolist())")
+    env = {k: v for k, v in __import__("os").environ.items() if k != "PYTHONPATH"}
+    out = subprocess.run([sys.executable, "-c", code, str(payload)], cwd=tmp_path, env=env,
+                         capture_output=True, text=True, timeout=120)
+    assert out.returncode == 0, out.stderr
+    assert out.stdout.strip() == "['é', None]"

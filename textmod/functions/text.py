@@ -52,14 +52,16 @@ def letter_tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(_col(text)), F.lit(LETTER_RUN_PATTERN), 0)
 
 
-def _nfc_batch(s: pd.Series) -> pd.Series:
+@F.pandas_udf(StringType())
+def _nfc_udf(s: pd.Series) -> pd.Series:
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else None)
 
 
 # NFC is deterministic, but the UDF is flagged otherwise so that Catalyst never copies it into
 # a filter it pushes below the projection (a filter on the normalised text would otherwise run
-# the Python step a second time for every row).
-_nfc_udf = F.pandas_udf(_nfc_batch, StringType()).asNondeterministic()
+# the Python step a second time for every row).  The name is rebound to the UDF, so the function
+# travels to the workers by value and they need not import this package.
+_nfc_udf = _nfc_udf.asNondeterministic()
 
 
 def nfc(text: Column | str) -> Column:
