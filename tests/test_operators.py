@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from textmod.functions.labels import flags_to_labels, labels_to_flags, response_json
 from textmod.ml.splits import assign_splits
 from textmod.operators import annotations as ann
-from textmod.operators import curate, drift, experiments, scoring, similarity, sketches
+from textmod.operators import curate, drift, evaluation, experiments, scoring, similarity, sketches
 from textmod.operators import requests as rq
 from textmod.operators.ranking import rank_within
 
@@ -252,3 +252,43 @@ def test_nfc_udf_runs_where_the_package_is_not_importable(tmp_path):
                          capture_output=True, text=True, timeout=120)
     assert out.returncode == 0, out.stderr
     assert out.stdout.strip() == "['é', None]"
+
+
+
+def test_confusion_rates_micro_macro_against_brute_force(spark):
+    rnd = random.Random(5)
+    rows = [(rnd.choice(["a", "b", "c"]), rnd.choice([0, 1, None]), rnd.choice([True, False, None]))
+            for _ in range(400)]
+    rows += [("d", 0, False), ("d", 0, False)]  # no positives: precision, recall and f1 undefined
+    df = spark.createDataFrame(rows, "label string, truth int, pred boolean")
+    rated = evaluation.with_rates(evaluation.confusion(df, ["label"]))
+    got = {r.label: r for r in evaluation.with_micro_macro(rated, "label").collect()}
+
+    def rates(tp, fp, fn):
+        p = tp / (tp + fp) if tp + fp else None
+        r = tp / (tp + fn) if tp + fn else None
+        f = 2 * p * r / (p + r) if p is not None and r is not None and p + r else None
+        return p, r, f
+
+    want, per = {}, []
+    for lab in "abcd":
+        known = [(t, p) for l_, t, p in rows if l_ == lab and t is not None and p is not None]
+        c = (sum(t == 1 and p for t, p in known), sum(t == 0 and p for t, p in known),
+             sum(t == 1 and not p for t, p in known), sum(t == 0 and not p for t, p in known))
+        assert sum(c) == len(known)
+        want[lab] = (*c, *rates(*c[:3]))
+        per.append(want[lab])
+    tot = tuple(sum(x[i] for x in per) for i in range(4))
+    want["micro"] = (*tot, *rates(*tot[:3]))
+
+    def mean(vals):
+        vals = [v for v in vals if v is not None]
+        return sum(vals) / len(vals) if vals else None
+
+    want["macro"] = (*tot, *(mean([x[i] for x in per]) for i in (4, 5, 6)))
+    assert set(got) == set(want)
+    for lab, w in want.items():
+        r = got[lab]
+        assert (r.tp, r.fp, r.fn, r.tn) == w[:4]
+        for v, e in zip((r.precision, r.recall, r.f1), w[4:]):
+            assert (v is None and e is None) or v == pytest.approx(e)
