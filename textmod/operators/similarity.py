@@ -4,16 +4,18 @@ Plan:
 1. distinct texts, their shingle sets and a 64-bit id each, written once to the shared
    checkpoint folder (the id is stored with the text, so every later read sees the same one);
 2. one row per (id, shingle hash), exploded from the text's distinct three-grams;
-3. ``bands * rows`` seeded min-hashes per id in one hash aggregation (codegen'd, partial
-   aggregation in every map task), where each min-hash is ``min(xxhash64(shingle, seed))``;
+3. ``bands * rows`` seeded min-hashes per id in one hash aggregation (partial aggregation in
+   every map task), where each min-hash is ``min(xxhash64(shingle, seed))``;
 4. one row per (id, band signature), self-joined on the signature to propose id pairs; the
    pairs are deduplicated as two longs, so no text is shuffled while candidates are formed;
 5. only then are the two texts and shingle sets joined back, the exact Jaccard index computed
    and filtered, so every reported pair is truly similar.
 
-With ``bands=20, rows=7`` a pair at Jaccard 0.8 is proposed with probability
-``1 - (1 - 0.8^7)^20`` (about 0.99), one at 0.3 with about 0.004.  Pairs within a band bucket are
-the output itself: texts in one bucket share seven min-hashes and are near copies.
+With ``bands=30, rows=6`` a pair at Jaccard 0.8 is missed with probability
+``(1 - 0.8^6)^30`` (about 1e-4), while a pair at 0.5 is proposed with probability about 0.38
+and one at 0.3 with about 0.02; proposed pairs below the threshold are removed by the exact
+check.  (Twenty bands of seven miss almost 1% of the pairs at the threshold.)  Pairs within a
+band bucket are mostly the output itself: texts in one bucket share six min-hashes.
 """
 
 from __future__ import annotations
@@ -35,7 +37,7 @@ def word_shingles(words: Column, n: int = 3) -> Column:
 
 
 def near_duplicate_pairs(texts: DataFrame, text: str = "text", threshold: float = 0.8,
-                         bands: int = 20, rows: int = 7, n: int = 3) -> DataFrame:
+                         bands: int = 30, rows: int = 6, n: int = 3) -> DataFrame:
     """Pairs ``text_a < text_b`` of distinct texts whose shingle sets have Jaccard index at least
     ``threshold``, with that index.  ``texts`` should hold distinct, normalised texts."""
     docs = (texts.select(F.col(text).alias("t")).where(F.col("t").isNotNull()).distinct()
