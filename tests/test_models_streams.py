@@ -143,3 +143,32 @@ def test_streams_restart_without_loss_or_repeats(spark):
     decided = spark.read.parquet(f"{base}/dec")
     assert decided.count() == 5
     assert decided.where("request_id = 2").count() == 3
+
+
+def test_score_cache_scores_each_text_once_across_batches(spark):
+    land = tempfile.mkdtemp(prefix="textmod-test-")
+    base = tempfile.mkdtemp(prefix="textmod-test-")
+    seen = []
+
+    def scorer(texts):
+        seen.extend(r.text for r in texts.collect())
+        return texts.withColumn("scores", F.create_map(F.lit("toxic"), F.length("text").cast("double")))
+
+    process = service.score_with_cache(spark, f"{base}/cache", scorer, "v1")
+
+    def run():
+        stream = service.read_request_stream(spark, f"{land}/*", schema)
+        (stream.writeStream.option("checkpointLocation", f"{base}/ck").foreachBatch(process)
+         .trigger(availableNow=True).start().awaitTermination())
+
+    _requests(spark, [(1, 7, (10, 0), (10, 0)), (2, 7, (10, 5), (10, 5))]).write.parquet(f"{land}/f1")
+    schema = spark.read.parquet(f"{land}/f1").schema
+    run()
+    # The second arrival repeats text t2 under a new request and adds t3.
+    spark.createDataFrame([(3, 1, 8, "t2", "en", None, None), (4, 1, 8, "t3", "en", None, None)],
+                          REQ_SCHEMA).write.parquet(f"{land}/f2")
+    run()
+    cache = spark.read.parquet(f"{base}/cache").where(F.col("model_version") == "v1")
+    texts = sorted(r.text for r in cache.collect())
+    assert texts == ["t1", "t2", "t3"]
+    assert sorted(seen) == ["t1", "t2", "t3"]
