@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmod.functions.labels import COMMENT_FLAGS
@@ -76,8 +76,12 @@ def comments_from_frames(train: DataFrame | None, test_texts: DataFrame | None,
         df = df.unionByName(p)
     df = _checked_flags(df)
     if check_keys:
-        n = F.count(F.lit(1)).over(Window.partitionBy("split", "id"))
-        df = require(df.withColumn("_n", n), F.col("_n") == 1,
+        # Counts per key are aggregated map-side and joined back (null-safe on id), so an id
+        # repeated in a large share of the rows is never held whole by one task.
+        counts = df.groupBy("split", "id").agg(F.count(F.lit(1)).alias("_n")).select(
+            F.col("split").alias("_k_split"), F.col("id").alias("_k_id"), "_n")
+        keyed = df.join(counts, (df["split"] == counts["_k_split"]) & df["id"].eqNullSafe(counts["_k_id"]))
+        df = require(keyed.drop("_k_split", "_k_id"), F.col("_n") == 1,
                      F.concat(F.lit("repeated id in split: "), F.col("id"))).drop("_n")
     return mask_missing_labels(df).select(*COMMENT_COLUMNS)
 
