@@ -235,24 +235,23 @@ def test_cuped_against_brute_force(spark):
         assert removed is None or r.variance_removed == pytest.approx(removed, abs=1e-9)
 
 
-def test_nfc_udf_runs_where_the_package_is_not_importable(tmp_path):
-    import subprocess
-    import sys
-
-    from pyspark import cloudpickle
-
-    from textmod.functions import text
-
-    payload = tmp_path / "f.pkl"
-    payload.write_bytes(cloudpickle.dumps(text._nfc_udf.func))
-    code = ("import pickle, sys, pandas as pd; f = pickle.load(open(sys.argv[1], 'rb')); "
-            "print(f(pd.Series(['e\\u0301', None])).tolist())")
-    env = {k: v for k, v in __import__("os").environ.items() if k != "PYTHONPATH"}
-    out = subprocess.run([sys.executable, "-c", code, str(payload)], cwd=tmp_path, env=env,
-                         capture_output=True, text=True, timeout=120)
-    assert out.returncode == 0, out.stderr
-    assert out.stdout.strip() == "['é', None]"
-
+def test_nfc_matches_python_unicodedata(spark):
+    import unicodedata
+
+    from textmod.functions.text import nfc, normalise_text
+
+    # Made-up strings: decomposed and composed accents, Hangul jamo, a singleton that NFC
+    # replaces (Angstrom sign), a compatibility ligature NFC keeps, stacked marks, ASCII, null.
+    samples = ["e\u0301", "\u00e9", "\u1100\u1161\u11a8", "\u212b", "\ufb01", "a\u0323\u0307",
+               "q\u0307\u0323", "plain text", "  Mixed\tCASE  e\u0301 ", None]
+    df = spark.createDataFrame([(t,) for t in samples], "t string")
+    rows = df.select("t", nfc("t").alias("n"), normalise_text("t").alias("norm")).collect()
+    for r in rows:
+        want = unicodedata.normalize("NFC", r.t) if r.t is not None else None
+        assert r.n == want
+    by_text = {r.t: r.norm for r in rows}
+    assert by_text["  Mixed\tCASE  e\u0301 "] == "mixed case \u00e9"
+    assert by_text[None] is None
 
 
 def test_confusion_rates_micro_macro_against_brute_force(spark):

@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 # A word is a maximal run of characters other than space, tab, newline, carriage return,
 # form feed and vertical tab.
@@ -52,24 +48,17 @@ def letter_tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(_col(text)), F.lit(LETTER_RUN_PATTERN), 0)
 
 
-@F.pandas_udf(StringType())
-def _nfc_udf(s: pd.Series) -> pd.Series:
-    return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else None)
-
-
-# NFC is deterministic, but the UDF is flagged otherwise so that Catalyst never copies it into
-# a filter it pushes below the projection (a filter on the normalised text would otherwise run
-# the Python step a second time for every row).  The name is rebound to the UDF, so the function
-# travels to the workers by value and they need not import this package.
-_nfc_udf = _nfc_udf.asNondeterministic()
+# Unicode NFC runs in the JVM through ICU4J, which Spark ships for its collations: the static
+# ``Normalizer.compose(text, false)`` is canonical composition (NFC), called with ``reflect``.
+ICU_NORMALIZER = "com.ibm.icu.text.Normalizer"
 
 
 def nfc(text: Column | str) -> Column:
-    """Unicode NFC form.  Only texts with non-ASCII characters are sent to Python;
-    ASCII text is already in NFC and stays in the JVM."""
+    """Unicode NFC form, computed in the JVM.  Only texts with non-ASCII characters are
+    normalised (ASCII text is already in NFC); null stays null."""
     c = _col(text)
-    non_ascii = c.rlike(r"[^\x00-\x7F]")
-    return F.coalesce(_nfc_udf(F.when(non_ascii, c)), c)
+    composed = F.reflect(F.lit(ICU_NORMALIZER), F.lit("compose"), c, F.lit(False))
+    return F.when(c.rlike(r"[^\x00-\x7F]"), composed).otherwise(c)
 
 
 def normalise_text(text: Column | str) -> Column:
