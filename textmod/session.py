@@ -1,17 +1,16 @@
 """Session helpers: a configured local session for tests and tools, and a shared work folder.
 
 Jobs that must persist intermediate tables (sinks, lineage cuts, streaming checkpoints) write
-below the folder named by ``spark.checkpoint.dir``.  On a cluster that folder is shared storage
-set by the operator; only a local session without one gets a fresh folder of its own.
+below the folder named by ``spark.checkpoint.dir``.  Where that is unset they write below the
+session's warehouse folder, which driver and executors share too.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -37,23 +36,15 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and written tables.
-
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint directory).  Only when neither is
-    set and the session runs in local mode does it create a fresh local folder and register it;
-    a cluster session without a shared folder is an error, since executors could not see it.
-    """
+    """The shared folder for checkpoints and written tables: ``spark.checkpoint.dir`` (or the
+    context's checkpoint directory), else a folder below ``spark.sql.warehouse.dir``."""
     root = spark.conf.get(_CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(root)
-        return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"set {_CHECKPOINT_CONF} to a folder on shared storage")
-    root = tempfile.mkdtemp(prefix="textmod-checkpoints-")
-    spark.conf.set(_CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    if not root:
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
+        spark.conf.set(_CHECKPOINT_CONF, root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
@@ -67,3 +58,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jpath = jvm.org.apache.hadoop.fs.Path(os.path.expanduser(path))
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(jpath))
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as a Parquet table in the shared work folder and read back.
+
+    This cuts the lineage: later steps read the table instead of recomputing it, also after an
+    executor is lost, and Spark knows its true size when it chooses a join."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
