@@ -5,6 +5,9 @@ places in the document.  Two fixed masks pick six of nine consecutive words each
 other three.  Wherever two of 13 words are changed, one of the masks still finds a place within the
 13 words that avoids both, so looking up the masked hashes of every document place among those of
 the items misses no such passage.  Around each hit the aligned words are then compared themselves.
+
+Three words are picked by both masks.  A first look-up by these alone rules out most places at the
+cost of one short hash.
 """
 
 from __future__ import annotations
@@ -14,22 +17,28 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmod.llm.words import text_key, word_windows, words_of
+from textmod.llm.words import text_key, window_hash, word_places, words_of
 from textmod.operators.joins import broadcast_if_small
 from textmod.session import stored
 from textmod.tables import read_table
 
 SPAN = 9
 MASKS = [(0, 1, 2, 3, 5, 8), (0, 3, 4, 6, 7, 8)]
+IN_BOTH = sorted(set(MASKS[0]) & set(MASKS[1]))
 PASSAGE = 13
 EQUAL = 11
 #: Items are looked up in blocks of about this many hashes, each of which is broadcast.
 BLOCK_HASHES = 500_000
 
 
-def _item_blocks(benchmark: DataFrame, item_id: str, text: str) -> list[tuple[DataFrame, DataFrame]]:
-    """The distinct item texts, dealt into blocks that are small enough to broadcast: their
-    masked hashes and their words."""
+def _masked(places: DataFrame, words: str = "words") -> DataFrame:
+    """``places`` once per mask, with the hash of the words that the mask picks as ``window``."""
+    return places.withColumn("window", F.explode(F.array(*[window_hash(m, words, n) for n, m in enumerate(MASKS)])))
+
+
+def _item_blocks(benchmark: DataFrame, item_id: str, text: str) -> list[tuple[DataFrame, DataFrame, DataFrame]]:
+    """The distinct item texts, dealt into blocks that are small enough to broadcast: hashes
+    of the words in both masks, the masked hashes, and the items' words."""
     items = stored(benchmark.where(F.col(text).isNotNull())
                    .groupBy(F.col(text).alias("_text")).agg(F.min(item_id).alias("item_id"))
                    .select(text_key(F.col("_text")).alias("item"), "item_id", words_of(F.col("_text")).alias("item_words")),
@@ -37,8 +46,10 @@ def _item_blocks(benchmark: DataFrame, item_id: str, text: str) -> list[tuple[Da
     hashes = len(MASKS) * (items.agg(F.sum(F.size("item_words"))).first()[0] or 0)
     blocks = -(-hashes // BLOCK_HASHES) or 1
     parts = [items.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == b) for b in range(blocks)]
-    return [(word_windows(part, SPAN, MASKS, "item_words").select("window", "item", F.col("at").alias("item_at")), part)
-            for part in parts]
+    places = [word_places(part, SPAN, "item_words").where("at is not null") for part in parts]
+    return [(place.select(window_hash(IN_BOTH, "item_words").alias("core")).distinct(),
+             _masked(place, "item_words").select("window", "item", F.col("at").alias("item_at")), part)
+            for place, part in zip(places, parts)]
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id",
@@ -52,10 +63,11 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text"
             for i in range(-reach, PASSAGE)}
     equal = F.greatest(*[reduce(lambda a, b: a + b, [same[start + i] for i in range(PASSAGE)])
                          for start in range(-reach, 1)])
-    found = [word_windows(texts, SPAN, MASKS)
+    places = word_places(texts, SPAN).withColumn("core", window_hash(IN_BOTH))
+    found = [_masked(places.join(F.broadcast(cores), "core", "left_semi"))
              .join(F.broadcast(hashes), "window").join(F.broadcast(items), "item")  # blocks of bounded size
              .select("text_key", "item_id", "at", equal.alias("equal")).where(F.col("equal") >= EQUAL)
-             for hashes, items in _item_blocks(benchmark, item_id, item_text)]
+             for cores, hashes, items in _item_blocks(benchmark, item_id, item_text)]
     return reduce(DataFrame.union, found).groupBy("text_key", "item_id").agg(
         F.min("at").cast("long").alias("first_word"), (F.max("at") + SPAN - 1).cast("long").alias("last_word"),
         F.max("equal").alias("equal_words"))

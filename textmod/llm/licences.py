@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from textmod.llm.words import text_key, word_windows, words_of
+from textmod.llm.words import text_key, window_hash, word_places, words_of
 from textmod.session import stored
 from textmod.tables import read_table
 
@@ -52,8 +52,9 @@ def _notice_grams(spark: SparkSession) -> DataFrame:
     rows = [(n, label, phrase in PHRASES, text.split())
             for n, phrase in enumerate(PHRASES + NOTICES) for label, text in [phrase]]
     notices = spark.createDataFrame(rows, "notice int, label string, is_phrase boolean, notice_words array<string>")
-    return (word_windows(notices, GRAM, [tuple(range(GRAM))], "notice_words")
-            .select("notice", "label", "is_phrase", F.col("at").alias("notice_at"), "window",
+    return (word_places(notices, GRAM, "notice_words")
+            .select("notice", "label", "is_phrase", F.col("at").alias("notice_at"),
+                    window_hash(range(GRAM), "notice_words").alias("window"),
                     (F.size("notice_words") - GRAM + 1).alias("grams"),
                     *[F.get("notice_words", F.col("at") + i).alias(f"w{i}") for i in range(GRAM)]))
 
@@ -64,7 +65,7 @@ def licence_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     notices that have too little of it are left out."""
     texts = docs.select(text_key(F.col(text)).alias("text_key"), words_of(F.col(text)).alias("words"))
     same_words = [F.get("words", F.col("at") + i) == F.col(f"w{i}") for i in range(GRAM)]
-    votes = (word_windows(texts, GRAM, [tuple(range(GRAM))])
+    votes = (word_places(texts, GRAM).withColumn("window", window_hash(range(GRAM)))
              .join(F.broadcast(_notice_grams(docs.sparkSession)), "window")  # a fixed list
              .where(same_words[0] & same_words[1] & same_words[2])
              .select("text_key", "notice", "label", "is_phrase", "grams", "notice_at",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,16 +20,17 @@ def text_key(text: Column) -> Column:
     return F.md5(F.coalesce(text, F.lit("")))
 
 
-def word_windows(texts: DataFrame, span: int, shapes: list[tuple[int, ...]], words: str = "words") -> DataFrame:
-    """One row per place and shape: ``texts`` with ``at``, the place's first word (from 0), and
-    ``window``, a hash of the words that the shape picks out of the ``span`` words from there.
-
-    ``words`` must be a column, not an expression, or it would be computed for every place.  All
-    of this runs in generated code: the array is read in place and only hashes are new."""
-    def picked(number: int, shape: tuple[int, ...]) -> Column:
-        return F.xxhash64(F.lit(number), *[F.get(F.col(words), F.col("at") + i) for i in shape])
+def word_places(texts: DataFrame, span: int, words: str = "words") -> DataFrame:
+    """One row per place of ``texts`` at which ``span`` words begin: ``at``, from 0.  (A text with
+    fewer words gives one row without ``at``.)
 
+    ``words`` must be a column, not an expression, or it would be computed for every place."""
     places = F.when(F.size(words) >= span, F.sequence(F.lit(0), F.size(words) - span))
     # An outer explode, since an inner one adds a filter that computes the words once more.
-    return (texts.select("*", F.explode_outer(places).alias("at"))
-            .select("*", F.explode(F.array(*[picked(n, s) for n, s in enumerate(shapes)])).alias("window")))
+    return texts.select("*", F.explode_outer(places).alias("at"))
+
+
+def window_hash(shape: Sequence[int], words: str = "words", mask: int = 0) -> Column:
+    """A hash of the words that ``shape`` picks out, counted from ``at``, and of the mask's number.
+    It runs in generated code: the array is read in place and only the hash is new."""
+    return F.xxhash64(F.lit(mask), *[F.get(F.col(words), F.col("at") + i) for i in shape])
