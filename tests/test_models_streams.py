@@ -130,7 +130,7 @@ def test_streams_restart_without_loss_or_repeats(spark):
 
     def run():
         stream = service.read_request_stream(spark, f"{land}/*", schema)
-        service.run_append(service.audit_log(stream, scores), f"{base}/audit", f"{base}/audit-ck")
+        service.run_audit_log(stream, scores, f"{base}/audit", f"{base}/audit-ck")
         service.run_append(service.moderate_stream(stream, scores), f"{base}/dec", f"{base}/dec-ck")
 
     run()
@@ -172,3 +172,7 @@ def test_score_cache_scores_each_text_once_across_batches(spark):
     texts = sorted(r.text for r in cache.collect())
     assert texts == ["t1", "t2", "t3"]
     assert sorted(seen) == ["t1", "t2", "t3"]
+    # Another version starts its own batch 0 in the same cache.
+    service.score_with_cache(spark, f"{base}/cache", scorer, "v2")(spark.read.parquet(f"{land}/f1"), 0)
+    versions = spark.read.parquet(f"{base}/cache").groupBy("model_version").count().collect()
+    assert {r["model_version"]: r["count"] for r in versions} == {"v1": 3, "v2": 2}

@@ -7,6 +7,7 @@ import os
 import duckdb
 import pytest
 
+from textmod.operators import similarity
 from textmod.plans import abuse
 
 EXACT_PAIRS_SQL = f"""
@@ -33,3 +34,38 @@ def test_near_duplicates_against_exact_pairs(spark, data_root, scale):
     for pair, j in got.items():
         assert pair in exact and j == pytest.approx(exact[pair])
     assert len(got) >= 0.9 * len(exact)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_clusters_against_exact_pairs(spark, data_root, scale):
+    d = os.path.join(data_root, scale)
+    con = duckdb.connect()
+    con.execute(f"""CREATE VIEW requests AS SELECT request_id, text FROM read_parquet('{d}/requests.parquet')
+                    UNION ALL SELECT request_id, text FROM read_parquet('{d}/chat_requests.parquet')""")
+    pairs = [(a, b) for a, b, _ in con.execute(EXACT_PAIRS_SQL).fetchall()]
+    sent = dict(con.execute(f"SELECT {abuse._NORM}, count(DISTINCT request_id) FROM requests GROUP BY 1").fetchall())
+    owner = {t: t for pair in pairs for t in pair}
+
+    def root(t):
+        while owner[t] != t:
+            t = owner[t]
+        return t
+
+    for a, b in pairs:
+        owner[root(a)] = root(b)
+    rows = abuse.near_duplicate_clusters(spark, d).collect()
+    cluster = {r.norm_text: r.cluster_id for r in rows}
+    assert len(cluster) == len(rows) and all(r.requests == sent[r.norm_text] for r in rows)
+    members = {}
+    for text, c in cluster.items():
+        members.setdefault(c, set()).add(root(text))
+    assert all(len(roots) == 1 for roots in members.values())
+    assert sum(a in cluster and cluster[a] == cluster.get(b) for a, b in pairs) >= 0.9 * len(pairs)
+
+
+def test_a_large_family_of_copies_stays_linear(spark):
+    """Made-up texts that all differ in one word."""
+    words = [f"w{i}" for i in range(60)]
+    family = [(" ".join([*words[:30], f"x{i}", *words[31:]]),) for i in range(1000)]
+    found = similarity.near_duplicate_clusters(spark.createDataFrame(family + [("quite another text",)], "text string")).collect()
+    assert len(found) == 1000 and len({r.cluster_id for r in found}) == 1

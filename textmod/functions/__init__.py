@@ -1,4 +1,4 @@
-"""Column expressions shared by the jobs; all run inside the JVM except ``nfc``."""
+"""Column expressions shared by the jobs; all run inside the JVM."""
 
 from textmod.functions.hashing import seeded_md5, md5_bucket
 from textmod.functions.labels import (

@@ -1,8 +1,7 @@
 """Building a labelled training set: sample sources, combine, deduplicate, clean, count.
 
-All steps are declarative DataFrame plans.  Per-class sampling is a ``row_number`` top-n, which
-Spark runs as a partial top-n in every map task before the shuffle, so a class never sends more
-than ``n`` rows per task; deduplication is a hash aggregate with map-side combining, so one
+All steps are declarative DataFrame plans.  Per-class sampling counts rows
+by hash prefix first and then ranks only the few rows that can be among the first n; deduplication is a hash aggregate with map-side combining, so one
 very common text does not concentrate its rows in one task.
 """
 
@@ -33,10 +32,19 @@ def balanced_sample(df: DataFrame, strata: list[str], key: str, n: int = 500, se
     """Up to ``n`` rows per stratum: those whose seeded MD5 of the key is smallest, ties by key.
     A smaller stratum gives all its rows.  The choice depends only on the keys, never on row
     order or partitioning."""
-    order = seeded_md5(F.col(key), seed)
-    w = Window.partitionBy(*strata).orderBy(order, F.col(key))
-    return (df.withColumn("_rank", F.row_number().over(w))
-            .where(F.col("_rank") <= n).drop("_rank"))
+    hashed = df.withColumn("_hash", seeded_md5(F.col(key), seed)).withColumn("_prefix", F.substring("_hash", 1, 4))
+    # Counts per class and hash prefix show how far the first n rows reach; only rows up to there
+    # are ranked, so no task gets a whole class.
+    counts = hashed.groupBy(*strata, "_prefix").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*strata).orderBy("_prefix").rowsBetween(Window.unboundedPreceding, -1)
+    reached = (counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).where(F.col("_before") < n)
+               .groupBy(*[F.col(c).alias(f"_s_{c}") for c in strata]).agg(F.max("_prefix").alias("_last")))
+    same = F.col("_prefix") <= F.col("_last")
+    for c in strata:
+        same = same & F.col(c).eqNullSafe(F.col(f"_s_{c}"))
+    w = Window.partitionBy(*strata).orderBy("_hash", F.col(key))
+    return (hashed.join(reached, same).withColumn("_rank", F.row_number().over(w))
+            .where(F.col("_rank") <= n).select(*df.columns))
 
 
 def combine_sources(frames: dict[str, DataFrame], columns: list[str]) -> DataFrame:

@@ -23,7 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textmod.session import checkpoint_root
+from textmod.operators.components import connected_components
+from textmod.session import checkpoint_root, stored
 
 
 def word_shingles(words: Column, n: int = 3) -> Column:
@@ -36,10 +37,9 @@ def word_shingles(words: Column, n: int = 3) -> Column:
         F.transform(starts, lambda i: F.array_join(F.slice(words, i + 1, n), " "))))
 
 
-def near_duplicate_pairs(texts: DataFrame, text: str = "text", threshold: float = 0.8,
-                         bands: int = 30, rows: int = 6, n: int = 3) -> DataFrame:
-    """Pairs ``text_a < text_b`` of distinct texts whose shingle sets have Jaccard index at least
-    ``threshold``, with that index.  ``texts`` should hold distinct, normalised texts."""
+def _band_signatures(texts: DataFrame, text: str, bands: int, rows: int, n: int) -> tuple[DataFrame, DataFrame]:
+    """The distinct texts ``t`` with an ``id`` and their shingles ``sh``, and one row ``id, band, sig``
+    per text and band."""
     docs = (texts.select(F.col(text).alias("t")).where(F.col("t").isNotNull()).distinct()
             .where(F.size(F.split(F.col("t"), " ")) >= n)
             .withColumn("_w", F.split(F.col("t"), " "))
@@ -57,14 +57,44 @@ def near_duplicate_pairs(texts: DataFrame, text: str = "text", threshold: float
         F.struct(F.lit(b).alias("band"),
                  F.xxhash64(*[F.col(f"m{b * rows + r}") for r in range(rows)]).alias("sig"))
         for b in range(bands)])).alias("bs")).select("id", "bs.band", "bs.sig")
-    left = band_sigs.select(F.col("id").alias("id_a"), "band", "sig")
-    right = band_sigs.select(F.col("id").alias("id_b"), "band", "sig")
-    cand = (left.join(right, ["band", "sig"], "inner").where(F.col("id_a") < F.col("id_b"))
-            .select("id_a", "id_b").distinct())
+    return docs, band_sigs
+
+
+def _similar(cand: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
+    """The candidates ``id_a, id_b`` whose shingle sets reach the threshold, with both texts."""
     sa = docs.select(F.col("id").alias("id_a"), F.col("t").alias("ta"), F.col("sh").alias("sa"))
     sb = docs.select(F.col("id").alias("id_b"), F.col("t").alias("tb"), F.col("sh").alias("sb"))
     scored = (cand.join(sa, "id_a").join(sb, "id_b")
               .withColumn("jaccard", F.size(F.array_intersect("sa", "sb"))
                           / F.size(F.array_union("sa", "sb"))))
-    return (scored.where(F.col("jaccard") >= threshold)
+    return scored.where(F.col("jaccard") >= threshold)
+
+
+def near_duplicate_pairs(texts: DataFrame, text: str = "text", threshold: float = 0.8,
+                         bands: int = 30, rows: int = 6, n: int = 3) -> DataFrame:
+    """Pairs ``text_a < text_b`` of distinct texts whose shingle sets have Jaccard index at least
+    ``threshold``, with that index.  ``texts`` should hold distinct, normalised texts."""
+    docs, band_sigs = _band_signatures(texts, text, bands, rows, n)
+    left = band_sigs.select(F.col("id").alias("id_a"), "band", "sig")
+    right = band_sigs.select(F.col("id").alias("id_b"), "band", "sig")
+    cand = (left.join(right, ["band", "sig"], "inner").where(F.col("id_a") < F.col("id_b"))
+            .select("id_a", "id_b").distinct())
+    return (_similar(cand, docs, threshold)
             .select(F.least("ta", "tb").alias("text_a"), F.greatest("ta", "tb").alias("text_b"), "jaccard"))
+
+
+def near_duplicate_clusters(texts: DataFrame, text: str = "text", threshold: float = 0.8,
+                            bands: int = 30, rows: int = 6, n: int = 3) -> DataFrame:
+    """``text, cluster_id`` for every distinct text that is linked to another: the clusters are the
+    connected components of the links between similar texts.
+
+    In each band a text is compared with two representatives of its signature, not with all that
+    share it, so a family of copies costs as many comparisons as it has members."""
+    docs, band_sigs = _band_signatures(texts, text, bands, rows, n)
+    band_sigs = stored(band_sigs, "band-signatures")
+    ends = band_sigs.groupBy("band", "sig").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first != last")
+    cand = (band_sigs.join(ends, ["band", "sig"]).select("id", F.explode(F.array("first", "last")).alias("other"))
+            .where("id != other").select(F.least("id", "other").alias("id_a"), F.greatest("id", "other").alias("id_b")).distinct())
+    groups = connected_components(_similar(cand, docs, threshold).select("id_a", "id_b"), "id_a", "id_b")
+    return groups.join(docs.select(F.col("id").alias("node"), "t"), "node").select(
+        F.col("t").alias("text"), F.col("component").cast("string").alias("cluster_id"))

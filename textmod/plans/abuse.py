@@ -9,6 +9,7 @@ from textmod.functions.text import normalise_text
 from textmod.operators import abuse, similarity, sketches
 from textmod.operators import requests as rq
 from textmod.plans.moderation import decisions_frame
+from textmod.session import stored
 from textmod.tables import read_table
 
 
@@ -35,7 +36,7 @@ def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate p50, p90 and p99 of each category score per model version and UTC day."""
-    ms = read_table(spark, data_dir, "model_scores").dropDuplicates(["request_id", "model_version"])
+    ms = read_table(spark, data_dir, "model_scores")
     e = (ms.select("model_version", rq.utc_day("scored_at").alias("day"),
                    F.explode("scores").alias("label", "score"))
          .where(F.col("score").isNotNull() & ~F.isnan("score")))
@@ -55,6 +56,17 @@ def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.near_duplicate_pairs(r, "text", 0.8)
 
 
+def near_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of near copies among the texts of requests and chat requests, with the number of
+    requests that sent each text."""
+    sent = [read_table(spark, data_dir, t).select("request_id", normalise_text("text").alias("norm_text"))
+            for t in ("requests", "chat_requests")]
+    texts = stored(sent[0].union(sent[1]).where("norm_text is not null").distinct().groupBy("norm_text")
+                   .agg(F.count(F.lit(1)).alias("requests")), "request-texts")
+    clusters = similarity.near_duplicate_clusters(texts, "norm_text")
+    return clusters.withColumnRenamed("text", "norm_text").join(texts, "norm_text").select("norm_text", "cluster_id", "requests")
+
+
 # --- Independent SQL statements (DuckDB dialect) ---------------------------------------------
 
 _NORM = "nullif(trim(regexp_replace(lower(nfc_normalize(text)), '\\s+', ' ', 'g')), '')"

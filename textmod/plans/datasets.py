@@ -78,12 +78,12 @@ def map_to_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comments, posts and tweets relabelled into the taxonomy."""
     lm = read_table(spark, data_dir, "label_map")
     c = tx.map_source_labels(read_table(spark, data_dir, "train_comments"),
-                             tx.comment_source_labels(COMMENT_FLAGS), tx.read_mapping(lm, "comments"),
+                             tx.comment_source_labels(COMMENT_FLAGS), tx.read_mapping(lm, "comments", COMMENT_FLAGS),
                              empty_as=["clean"])
     p = tx.map_source_labels(read_table(spark, data_dir, "posts"), tx.post_source_labels(),
-                             tx.read_mapping(lm, "posts"))
+                             tx.read_mapping(lm, "posts", CLASS_NAMES))
     t = tx.map_source_labels(read_table(spark, data_dir, "tweet_source"),
-                             F.array(F.col("label").cast("string")), tx.read_mapping(lm, "tweets"))
+                             F.array(F.col("label").cast("string")), tx.read_mapping(lm, "tweets", ["0", "1"]))
     return (c.select(F.lit("comments").alias("source"), F.col("id").alias("id"), "labels")
             .unionByName(p.select(F.lit("posts").alias("source"), F.col("post_id").alias("id"), "labels"))
             .unionByName(t.select(F.lit("tweets").alias("source"), F.col("id").cast("string").alias("id"),
@@ -93,13 +93,13 @@ def map_to_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_table_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     lm = read_table(spark, data_dir, "label_map")
     comments = tx.map_source_labels(comments_frame(spark, data_dir), tx.comment_source_labels(COMMENT_FLAGS),
-                                    tx.read_mapping(lm, "comments"), empty_as=["clean"])
+                                    tx.read_mapping(lm, "comments", COMMENT_FLAGS), empty_as=["clean"])
     c = comments.select(F.lit("comments").alias("source"), "id", "split",
                         F.col("comment_text").alias("text"), "labels")
     loaded = posts_frame(spark, data_dir)
     cons = po.consensus_label(loaded).where(F.col("consensus").isNotNull())
     posts = cons.join(loaded.select("split", "example_idx", "post_tokens"), ["split", "example_idx"])
-    posts = tx.map_source_labels(posts, F.array("consensus"), tx.read_mapping(lm, "posts"))
+    posts = tx.map_source_labels(posts, F.array("consensus"), tx.read_mapping(lm, "posts", CLASS_NAMES))
     p = posts.select(F.lit("posts").alias("source"), "id", "split",
                      F.array_join("post_tokens", " ").alias("text"), "labels")
     tasks = ann.task_consensus(read_table(spark, data_dir, "annotations")).where(F.size("labels") > 0)

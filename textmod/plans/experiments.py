@@ -69,7 +69,9 @@ def detect_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     The canonical requests of both months are binned on both features in one pass and counted
     once per (month, feature, bin); the baseline and current sides are read from that small
     table, whose exchange Spark reuses."""
-    c = rq.canonical_requests(read_table(spark, data_dir, "requests"))
+    # Copies of a request agree on event_ts, so the months can be read from the scan on.
+    both = _between("event_ts", JAN) | _between("event_ts", FEB)
+    c = rq.canonical_requests(read_table(spark, data_dir, "requests").where(both))
     side = F.when(_between("event_ts", JAN), F.lit("base")).when(_between("event_ts", FEB), F.lit("cur"))
     feats = F.array(
         F.struct(F.lit("lang").alias("feature"), F.coalesce("lang", F.lit(NULL_LANG_BIN)).alias("bin")),

@@ -70,7 +70,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def write_once(df: DataFrame, path: str) -> bool:
+def write_once(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> bool:
     """Writes ``df`` to the new folder ``path``, whole or not at all; False if it was there before.
 
     The rows are written beside it under a hidden name and then renamed, so a stopped job leaves
@@ -80,7 +80,7 @@ def write_once(df: DataFrame, path: str) -> bool:
         return False
     parent, name = path.rstrip("/").rsplit("/", 1)
     staging = f"{parent}/_{uuid.uuid4().hex}-{name}"
-    df.write.parquet(staging)
+    df.write.partitionBy(*partition_by).parquet(staging)
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     target = hadoop(path)
     return bool(target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(hadoop(staging), target))

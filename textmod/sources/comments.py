@@ -22,7 +22,7 @@ COMMENT_COLUMNS = ["split", "id", "comment_text", *COMMENT_FLAGS]
 COMMENTS_CARD = {
     "name": "labelled_comments",
     "version": "1.1.0",
-    "description": "Wikipedia talk-page comments labelled by human raters for toxic behaviour.",
+    "description": "One row per comment: its id, its text and six 0/1 flags, null where a flag was not scored.",
     "license": "CC0; comment text under CC-SA-3.0",
     "class_names": {f: ["false", "true"] for f in COMMENT_FLAGS},
 }
