@@ -126,6 +126,10 @@ def test_keyed_json_last_file_wins_and_missing_field_fails(spark):
         json.dump({"p3": {"annotators": [], "rationales": []}}, f)
     with pytest.raises(Exception):
         read_keyed_json(spark, bad).count()
+    with open(os.path.join(d, "z.json"), "w", encoding="utf-8") as f:
+        f.write(json.dumps({"p4": rec})[:-9])  # deliberately cut short
+    with pytest.raises(Exception):
+        read_keyed_json(spark, d).count()
 
 
 def test_split_manifest_positions(spark):
