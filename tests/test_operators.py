@@ -291,3 +291,12 @@ def test_confusion_rates_micro_macro_against_brute_force(spark):
         assert (r.tp, r.fp, r.fn, r.tn) == w[:4]
         for v, e in zip((r.precision, r.recall, r.f1), w[4:]):
             assert (v is None and e is None) or v == pytest.approx(e)
+
+
+def test_long_label_map(spark):
+    """Other classes of a source, however many the table has, don't matter."""
+    from textmod.operators.taxonomy import read_mapping
+
+    table = spark.range(20_000).selectExpr("'posts' source", "concat('class', id) source_label", "'spam' label").union(
+        spark.createDataFrame([("posts", "normal", "clean"), ("tweets", "normal", "spam")], "source string, source_label string, label string"))
+    assert read_mapping(table, "posts", ["normal", "offensive"]) == {"normal": ["clean"]}
