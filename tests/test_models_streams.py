@@ -92,17 +92,16 @@ def _reference_dawid_skene(votes, k=3, smoothing=0.01, tol=1e-6, max_rounds=200)
     return t
 
 
-# max_collected=0 keeps every round's parameters in Spark instead of collecting them.
-@pytest.mark.parametrize("max_collected", [1000, 0])
-def test_dawid_skene_matches_reference(spark, max_collected):
+def test_dawid_skene_matches_reference(spark):
     votes = [("p1", 1, 0), ("p1", 2, 0), ("p1", 3, 2), ("p2", 1, 1), ("p2", 2, 1), ("p2", 3, 1),
              ("p3", 1, 2), ("p3", 2, 0), ("p4", 2, 2), ("p4", 3, 2), ("p5", 1, 1), ("p5", 3, 0)]
     df = spark.createDataFrame(votes, "item string, annotator int, label int")
-    post, _ = fit_dawid_skene(df, 3, max_rounds=30, max_collected=max_collected)
+    post, _ = fit_dawid_skene(df, 3, max_rounds=30)
     got = {r.item: [r.t0, r.t1, r.t2] for r in post.collect()}
     ref = _reference_dawid_skene(votes, max_rounds=30)
     for i in ref:
         assert got[i] == pytest.approx(ref[i], abs=1e-9)
+    assert fit_dawid_skene(df.limit(0), 3)[0].count() == 0
 
 
 REQ_SCHEMA = ("request_id bigint, client_id bigint, user_id bigint, text string, lang string, "

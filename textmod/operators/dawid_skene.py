@@ -4,32 +4,25 @@ by expectation maximisation over all votes.
 The votes table (one row per vote, with its item's vote count) is hash-partitioned by item once
 and cached.  Each round is one Spark job over it:
 * E step: votes joined to a parameter table (one row per annotator) and summed per item.  The
-  table carries the log confusion entries and log prior of this round and of the previous one,
-  so the same pass gives the posteriors under both and the largest change of any posterior,
-  with nothing cached between rounds.  Votes are already partitioned by item, so this needs no
-  shuffle;
+  table carries the log confusion entries of this round and of the previous one, so the same pass
+  gives the posteriors under both and the largest change of any posterior, with nothing cached
+  between rounds;
 * M step: posteriors joined back to the votes (same partitioning) and summed per annotator into
-  nine expected counts and each item's share of the prior; partial sums are combined map-side.
-Up to ``max_collected`` annotators, the parameters - annotators x 9 numbers and a prior of 3 -
-come back to the driver, like the coefficients of any iterative MLlib model.  Beyond that they
-stay in Spark: each round's table is computed by expressions, written below the checkpoint folder
-(which also cuts the lineage) and joined by Spark's size-checked join selection, and only the
-prior and the largest change come back.  On the collected path the table is broadcast and all
-round-specific numbers travel in it rather than as literals, so every round runs the same plan
-and the same generated code.  On both paths the plan does not grow with the number of rounds.
+  the expected counts and each item's share of the prior; partial sums are combined map-side.
+The new parameter table is written below the checkpoint folder, which also cuts the lineage, and
+Spark picks each join by the table's true size.  Only the prior and the largest change, observed
+while the table is written, reach the driver.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from textmod.session import new_work_dir
 
-MAX_ANNOTATORS = 200_000
-
 
 def _softmax(logs: list[Column]) -> list[Column]:
     m = F.greatest(*logs)
@@ -40,139 +33,77 @@ def _softmax(logs: list[Column]) -> list[Column]:
     return [e / total for e in exps]
 
 
-def _log_terms(votes: DataFrame, table: DataFrame, k: int, cols: list[str], small: bool = True) -> DataFrame:
-    """Per item: for each array column of ``table`` and class c, the sum of the log confusion
-    entries of the item's votes; the prior columns and vote shares come along."""
-    j = votes.join(F.broadcast(table) if small else table, "annotator")
+def _log_terms(votes: DataFrame, params: DataFrame, k: int, cols: list[str]) -> DataFrame:
+    """Per item: for each array column of ``params`` and class c, the sum of the log confusion
+    entries of the item's votes, and the vote shares."""
     sums = [F.sum(F.element_at(F.col(a), F.col("label") + F.lit(c * k + 1))).alias(f"_{a}{c}")
             for a in cols for c in range(k)]
     shares = [F.avg((F.col("label") == c).cast("double")).alias(f"_sh{c}") for c in range(k)]
-    extra = [F.max(x).alias(x) for x in table.columns if x not in ("annotator", *cols)]
-    return j.groupBy("item").agg(*sums, *shares, *extra)
-
-
-def _posteriors(votes: DataFrame, table: DataFrame, k: int, small: bool = True) -> DataFrame:
-    """(item, t0..t{k-1}) under the log confusion entries ``lt`` and log prior ``lp``."""
-    g = _log_terms(votes, table, k, ["lt"], small)
-    post = _softmax([F.col(f"_lt{c}") + F.element_at("lp", c + 1) for c in range(k)])
-    return g.select("item", *[p.alias(f"t{c}") for c, p in enumerate(post)])
+    return votes.join(params, "annotator").groupBy("item").agg(*sums, *shares)
 
 
-def _posteriors_and_change(votes: DataFrame, table: DataFrame, k: int, small: bool = True) -> DataFrame:
-    """(item, t0..t{k-1}, delta): posteriors under ``lt``/``lp`` and their largest change from
-    the previous posteriors - under ``lo``/``lpo``, or the vote shares when ``first``."""
-    g = _log_terms(votes, table, k, ["lt", "lo"], small)
-    new = _softmax([F.col(f"_lt{c}") + F.element_at("lp", c + 1) for c in range(k)])
-    old = _softmax([F.col(f"_lo{c}") + F.element_at("lpo", c + 1) for c in range(k)])
-    old = [F.when(F.col("first"), F.col(f"_sh{c}")).otherwise(o) for c, o in enumerate(old)]
-    delta = F.greatest(*[F.abs(n - o) for n, o in zip(new, old)])
-    return g.select("item", *[p.alias(f"t{c}") for c, p in enumerate(new)], delta.alias("delta"))
+def _under(terms: str, log_prior: list[float]) -> list[Column]:
+    """Posteriors of the classes from an item's summed log terms and the log prior."""
+    prior = F.lit(log_prior)  # an array, so that every round runs the same generated code
+    return _softmax([F.col(f"_{terms}{c}") + F.element_at(prior, c + 1) for c in range(len(log_prior))])
 
 
-def _m_step(votes: DataFrame, post: DataFrame, k: int, smoothing: float, n_items: int):
-    """Parameters re-estimated from the posteriors ``post``, and the largest ``delta`` in it."""
-    ex = votes.join(post, "item")
-    sums = [F.sum(F.when(F.col("label") == l_, F.col(f"t{c}")).otherwise(0.0)).alias(f"s{c}_{l_}")
-            for c in range(k) for l_ in range(k)]
+def _m_step(votes: DataFrame, post: DataFrame, k: int, smoothing: float, n_items: int,
+            path: str) -> tuple[DataFrame, list[float], float | None]:
+    """Parameters re-estimated from the posteriors ``post``: the table (annotator, lt) written to
+    ``path`` and read back, the log prior, and the largest ``delta`` in ``post``."""
+    sums = [F.sum(F.when(F.col("label") == seen, F.col(f"t{c}")).otherwise(0.0)).alias(f"s{c}_{seen}")
+            for c in range(k) for seen in range(k)]
     shares = [F.sum(F.col(f"t{c}") / F.col("n")).alias(f"q{c}") for c in range(k)]
-    rows = ex.groupBy("annotator").agg(*sums, *shares, F.max("delta").alias("d")).collect()
-    prior = [sum(r[f"q{c}"] for r in rows) for c in range(k)]
-    log_prior = [math.log((prior[c] + smoothing) / (n_items + k * smoothing)) for c in range(k)]
-    params = []
-    for r in rows:
-        lt = []
-        for c in range(k):
-            row = [r[f"s{c}_{l_}"] + smoothing for l_ in range(k)]
-            total = sum(row)
-            lt.extend(math.log(x / total) for x in row)
-        params.append((r["annotator"], lt))
-    delta = max((r["d"] for r in rows if r["d"] is not None), default=None)
-    return params, log_prior, delta
-
-
-def _m_step_table(votes: DataFrame, post: DataFrame, k: int, smoothing: float, n_items: int, path: str):
-    """The M step kept in Spark: the parameter table (annotator, lt) written to ``path`` and read
-    back, with the log prior and the largest ``delta``, the only numbers collected."""
-    ex = votes.join(post, "item")
-    sums = [F.sum(F.when(F.col("label") == l_, F.col(f"t{c}")).otherwise(0.0)).alias(f"s{c}_{l_}")
-            for c in range(k) for l_ in range(k)]
-    shares = [F.sum(F.col(f"t{c}") / F.col("n")).alias(f"q{c}") for c in range(k)]
-    g = ex.groupBy("annotator").agg(*sums, *shares, F.max("delta").alias("d"))
-    lt = []
+    counts = votes.join(post, "item").groupBy("annotator").agg(*sums, *shares, F.max("delta").alias("d"))
+    entries = []
     for c in range(k):
-        total = sum((F.col(f"s{c}_{l_}") + smoothing for l_ in range(k)), F.lit(0.0))
-        lt.extend(F.log((F.col(f"s{c}_{l_}") + smoothing) / total) for l_ in range(k))
-    g.select("annotator", F.array(*lt).alias("lt"), *[f"q{c}" for c in range(k)], "d").write.parquet(path)
-    written = votes.sparkSession.read.parquet(path)
-    r = written.agg(*[F.sum(f"q{c}").alias(f"q{c}") for c in range(k)], F.max("d").alias("d")).first()
-    log_prior = [math.log(((r[f"q{c}"] or 0.0) + smoothing) / (n_items + k * smoothing)) for c in range(k)]
-    return written.select("annotator", "lt"), log_prior, r["d"]
+        total = sum((F.col(f"s{c}_{seen}") + smoothing for seen in range(k)), F.lit(0.0))
+        entries.extend(F.log((F.col(f"s{c}_{seen}") + smoothing) / total) for seen in range(k))
+    observed = Observation()
+    params = counts.observe(observed, *[F.sum(f"q{c}").alias(f"q{c}") for c in range(k)], F.max("d").alias("d")).select(
+        "annotator", F.array(*entries).alias("lt"))
+    params.write.parquet(path)
+    found = observed.get
+    log_prior = [math.log((found[f"q{c}"] + smoothing) / (n_items + k * smoothing)) for c in range(k)]
+    return votes.sparkSession.read.schema(params.schema).parquet(path), log_prior, found["d"]
 
 
 def fit_dawid_skene(votes: DataFrame, k: int = 3, smoothing: float = 0.01, tol: float = 1e-6,
-                    max_rounds: int = 200, max_collected: int = MAX_ANNOTATORS) -> tuple[DataFrame, int]:
+                    max_rounds: int = 200) -> tuple[DataFrame, int]:
     """``votes``: columns item, annotator, label (0..k-1), one row per vote.  Returns the final
-    posteriors (item, t0..t{k-1}) and the number of rounds run.  With more than
-    ``max_collected`` annotators the parameters stay in Spark (see the module notes)."""
-    spark = votes.sparkSession
+    posteriors (item, t0..t{k-1}) and the number of rounds run; without votes there are none."""
     v = (votes.select("item", "annotator", F.col("label").cast("int").alias("label"))
          .repartition("item"))
     # Per-item vote counts by aggregation and join (both keep the item partitioning), so a
     # very large item is combined map-side rather than held whole by one task.
     v = v.join(v.groupBy("item").agg(F.count(F.lit(1)).alias("n")), "item").cache()
-    sizes = v.agg(F.count_distinct("item").alias("items"), F.count_distinct("annotator").alias("ann")).first()
-    n_items = sizes["items"]
-    shares = v.groupBy("item").agg(*[F.avg((F.col("label") == c).cast("double")).alias(f"t{c}")
-                                     for c in range(k)]).withColumn("delta", F.lit(None).cast("double"))
-    if sizes["ann"] > max_collected:
-        return _fit_distributed(v, shares, k, smoothing, tol, max_rounds, n_items)
-    a_type = v.schema["annotator"].dataType.simpleString()
-
-    def table(params, log_prior, previous=None, prev_prior=None):
-        old = dict(previous) if previous is not None else {}
-        rows = [(a, lt, old.get(a, lt), log_prior, prev_prior or log_prior, previous is None)
-                for a, lt in params]
-        return spark.createDataFrame(
-            rows, f"annotator {a_type}, lt array<double>, lo array<double>, lp array<double>, "
-                  "lpo array<double>, first boolean")
-
-    # Round 0: parameters from the vote shares.
-    params, log_prior, _ = _m_step(v, shares, k, smoothing, n_items)
-    previous, prev_prior = None, None
-    rounds = 0
-    for rounds in range(1, max_rounds + 1):
-        post = _posteriors_and_change(v, table(params, log_prior, previous, prev_prior), k)
-        next_params, next_prior, delta = _m_step(v, post, k, smoothing, n_items)
-        if delta is None or delta <= tol or rounds == max_rounds:
-            break
-        previous, prev_prior = params, log_prior
-        params, log_prior = next_params, next_prior
-    return _posteriors(v, table(params, log_prior), k), rounds
-
-
-def _fit_distributed(v: DataFrame, shares: DataFrame, k: int, smoothing: float, tol: float,
-                     max_rounds: int, n_items: int) -> tuple[DataFrame, int]:
-    """The EM loop with every round's parameter table kept in Spark, one folder per round."""
+    n_items = v.select("item").distinct().count()
+    names = [f"t{c}" for c in range(k)]
+    shares = v.groupBy("item").agg(*[F.avg((F.col("label") == c).cast("double")).alias(t) for c, t in enumerate(names)])
+    if not n_items:
+        return shares, 0
     base = new_work_dir(v.sparkSession, "dawid-skene")
-
-    def table(params, log_prior, previous=None, prev_prior=None):
-        t = params.select("annotator", "lt", F.lit(log_prior).alias("lp"),
-                          F.lit(prev_prior or log_prior).alias("lpo"), F.lit(previous is None).alias("first"))
-        if previous is None:
-            return t.withColumn("lo", F.col("lt"))
-        return t.join(previous.select("annotator", F.col("lt").alias("lo")), "annotator")
-
-    params, log_prior, _ = _m_step_table(v, shares, k, smoothing, n_items, f"{base}/round-0")
-    previous, prev_prior = None, None
-    rounds = 0
+    params, log_prior, _ = _m_step(v, shares.withColumn("delta", F.lit(None).cast("double")), k, smoothing, n_items,
+                                   f"{base}/round-0")
+    previous, previous_prior, rounds = None, None, 0
     for rounds in range(1, max_rounds + 1):
-        post = _posteriors_and_change(v, table(params, log_prior, previous, prev_prior), k, small=False)
-        next_params, next_prior, delta = _m_step_table(v, post, k, smoothing, n_items, f"{base}/round-{rounds}")
-        if delta is None or delta <= tol or rounds == max_rounds:
+        if previous is None:
+            terms = _log_terms(v, params, k, ["lt"])
+            old = [F.col(f"_sh{c}") for c in range(k)]
+        else:
+            both = params.join(previous.withColumnRenamed("lt", "lo"), "annotator")
+            terms = _log_terms(v, both, k, ["lt", "lo"])
+            old = _under("lo", previous_prior)
+        new = _under("lt", log_prior)
+        change = F.greatest(*[F.abs(n - o) for n, o in zip(new, old)])
+        post = terms.select("item", *[n.alias(t) for n, t in zip(new, names)], change.alias("delta"))
+        next_params, next_prior, delta = _m_step(v, post, k, smoothing, n_items, f"{base}/round-{rounds}")
+        if delta <= tol or rounds == max_rounds:
             break
-        previous, prev_prior = params, log_prior
-        params, log_prior = next_params, next_prior
-    return _posteriors(v, table(params, log_prior), k, small=False), rounds
+        previous, previous_prior, params, log_prior = params, log_prior, next_params, next_prior
+    final = _log_terms(v, params, k, ["lt"])
+    return final.select("item", *[p.alias(t) for p, t in zip(_under("lt", log_prior), names)]), rounds
 
 
 def dawid_skene_labels(votes: DataFrame, classes: list[str], **kw) -> DataFrame:
