@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from textmod.functions.labels import response_json as response_json_col
 from textmod.operators import ranking
 from textmod.operators import requests as rq
-from textmod.session import new_work_dir
+from textmod.session import new_work_dir, stored
 from textmod.sources import sinks
 from textmod.tables import read_table
 
@@ -57,19 +57,26 @@ def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stores production decisions, then merges in the shadow model's decisions for the
-    requests it scored.  Returns the merged table as written."""
+    """Stores production decisions by event day, then merges in the shadow model's decisions for
+    the requests it scored.  Only the days with new decisions are written again; copies of a
+    request share their event time, so a request is always found in its own day."""
     req, ms = _inputs(spark, data_dir)
-    old = rq.decide_requests(req, ms, rq.PRODUCTION_VERSION).select(
-        "request_id", F.when(F.col("_scored"), F.lit(rq.PRODUCTION_VERSION)).alias("model_version"),
-        "verdict", "top_score")
-    new = rq.decide_requests(req, ms, rq.SHADOW_VERSION, scored_only=True).select(
-        "request_id", F.lit(rq.SHADOW_VERSION).alias("model_version"), "verdict", "top_score")
+
+    def rows(decided: DataFrame, model_version) -> DataFrame:
+        return decided.select("request_id", model_version.alias("model_version"), "verdict", "top_score",
+                              rq.utc_day("event_ts").alias("event_day"))
+
+    old = rows(rq.decide_requests(req, ms, rq.PRODUCTION_VERSION), F.when(F.col("_scored"), F.lit(rq.PRODUCTION_VERSION)))
+    new = stored(rows(rq.decide_requests(req, ms, rq.SHADOW_VERSION, scored_only=True), F.lit(rq.SHADOW_VERSION)),
+                 "new-decisions")
     base = new_work_dir(spark, "decision-table")
-    sinks.write_table(old, f"{base}/v0")
-    merged = rq.merge_by_key(spark.read.parquet(f"{base}/v0"), new, "request_id")
-    sinks.write_table(merged, f"{base}/v1")
-    return spark.read.parquet(f"{base}/v1")
+    sinks.write_table(old, f"{base}/v0", ["event_day"])
+    table = spark.read.schema(old.schema).parquet(f"{base}/v0")
+    days = [r[0] for r in new.select("event_day").distinct().collect()]
+    touched = F.col("event_day").isin(days)
+    sinks.write_table(rq.merge_by_key(table.where(touched), new, "request_id"), f"{base}/v1", ["event_day"])
+    merged = spark.read.schema(old.schema).parquet(f"{base}/v1")
+    return table.where(~touched).unionByName(merged).drop("event_day")
 
 
 def shadow_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
