@@ -14,7 +14,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 
 TABLES = ["train_comments", "test_comments", "test_labels", "posts", "post_splits", "tweet_source",
-          "scored_source", "annotations", "requests", "model_scores", "assignments", "label_map"]
+          "scored_source", "annotations", "requests", "model_scores", "assignments", "label_map",
+          "reviewer_actions", "chat_requests"]
 
 
 def _norm(v):
