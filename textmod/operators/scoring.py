@@ -24,17 +24,21 @@ def word_list_scorer(words: list[str], weight: float = 0.5) -> Callable[[Column]
     return score
 
 
-def score_texts(df: DataFrame, scorer: Scorer, text: str = "text", out: str = "hate_score") -> DataFrame:
+def score_texts(df: DataFrame, scorer: Scorer, text: str = "text", out: str = "hate_score",
+                positive: str | None = None) -> DataFrame:
     """Adds ``out``, a 0-to-1 score per row, from the caller's model.
 
-    ``scorer`` is a Column function (JVM expressions, the fast path), or a fitted MLlib
-    ``Transformer`` whose ``probability`` column's positive class is read by name (index 1)."""
+    ``scorer`` is a Column function, or a fitted MLlib pipeline with a ``probability`` column.  Of
+    a pipeline, ``positive`` names the class to read, as its ``StringIndexerModel`` knows it."""
     if callable(scorer) and not hasattr(scorer, "transform"):
         return df.withColumn(out, scorer(F.col(text)).cast("double"))
     from pyspark.ml.functions import vector_to_array
 
+    classes = next((s.labels for s in getattr(scorer, "stages", []) if hasattr(s, "labels")), [])
+    if positive not in classes:
+        raise ValueError(f"the model has no class {positive!r}, only {list(classes)}")
     scored = scorer.transform(df)
-    return (scored.withColumn(out, vector_to_array(F.col("probability"))[1])
+    return (scored.withColumn(out, vector_to_array(F.col("probability"))[list(classes).index(positive)])
             .select(*df.columns, out))
 
 
