@@ -144,6 +144,20 @@ def test_streams_restart_without_loss_or_repeats(spark):
     assert decided.where("request_id = 2").count() == 3
 
 
+def test_campaigns_do_not_depend_on_batches(spark):
+    """Six made-up users send one text; one of them sends it again and one is too late."""
+    land, base = tempfile.mkdtemp(prefix="textmod-test-"), tempfile.mkdtemp(prefix="textmod-test-")
+    rows = [(i, i, (10, 5 * i), (10, 30 + i)) for i in range(1, 6)] + [(6, 6, (10, 1), (12, 0)), (7, 5, (10, 50), (11, 0))]
+    sent = _requests(spark, rows).withColumn("text", F.lit("Buy  NOW"))
+    for n, part in enumerate(["request_id <= 3", "request_id > 2"]):  # request 3 arrives twice
+        sent.where(part).write.parquet(f"{land}/f{n}")
+        stream = service.read_request_stream(spark, f"{land}/*", sent.schema)
+        for _ in range(2):
+            service.run_campaigns(stream, f"{base}/out", f"{base}/ck")
+    found = service.latest_rows(spark, f"{base}/out/campaigns", ["window_start", "norm_text"]).collect()
+    assert [(r.norm_text, r.users, r.requests) for r in found] == [("buy now", 5, 6)]
+
+
 def test_score_cache_scores_each_text_once_across_batches(spark):
     land = tempfile.mkdtemp(prefix="textmod-test-")
     base = tempfile.mkdtemp(prefix="textmod-test-")
