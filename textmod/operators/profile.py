@@ -1,26 +1,36 @@
 """Corpus profiles: per text source, row and text counts, class balance and word-count
-quartiles.  Quartiles are exact nearest-rank values from ``percentile_disc``, whose buffer holds
-one count per distinct word count, so it stays small however many rows a source has."""
+quartiles.
+
+Equal texts are counted together first, then texts with as many words.  That leaves one row per
+source and word count, from which the exact nearest-rank quartiles are read.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textmod.functions.text import word_count
 
+QUARTILES = [("q1_words", 0.25), ("median_words", 0.5), ("q3_words", 0.75)]
+
 
 def profile_texts(df: DataFrame, source: str = "source", text: str = "text",
                   positive: str = "positive") -> DataFrame:
     """Input columns: source, text, positive (1, 0 or null for unknown).  One row per source."""
-    d = df.withColumn("_wc", word_count(F.col(text)))
-    trimmed = F.regexp_replace(F.col(text), r"^(?U)\s+|(?U)\s+$", "")
-    return d.groupBy(source).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col(text).isNull()).cast("bigint").alias("null_texts"),
-        F.count_if(trimmed == "").cast("bigint").alias("empty_texts"),
-        (F.count(F.lit(1)) - F.countDistinct(text) - F.count_if(F.col(text).isNull())).cast("bigint")
-        .alias("duplicate_texts"),
-        F.avg(F.col(positive).cast("double")).alias("positive_share"),
-        *[F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY _wc)").cast("bigint").alias(n)
-          for p, n in ((0.25, "q1_words"), (0.5, "median_words"), (0.75, "q3_words"))])
+    texts = df.groupBy(source, text).agg(F.count(F.lit(1)).alias("_n"), F.sum(positive).alias("_positive"),
+                                         F.count(positive).alias("_known"))
+    blank = F.regexp_replace(F.col(text), r"^(?U)\s+|(?U)\s+$", "") == ""
+    lengths = texts.groupBy(source, word_count(F.col(text)).alias("_words")).agg(
+        F.sum("_n").alias("_n"), F.count(text).alias("_texts"), F.sum(F.when(blank, F.col("_n")).otherwise(0)).alias("_blank"),
+        F.sum("_positive").alias("_positive"), F.sum("_known").alias("_known"))
+    counted = F.when(F.col("_words").isNotNull(), F.col("_n"))  # null texts have no word count
+    by_source = Window.partitionBy(source)
+    ranked = lengths.withColumns({"_upto": F.sum(counted).over(by_source.orderBy("_words")),
+                                  "_all": F.sum(counted).over(by_source)})
+    nulls = F.coalesce(F.sum(F.when(F.col("_words").isNull(), F.col("_n"))), F.lit(0))
+    return ranked.groupBy(source).agg(
+        F.sum("_n").alias("rows"), nulls.alias("null_texts"), F.sum("_blank").alias("empty_texts"),
+        (F.sum("_n") - F.sum("_texts") - nulls).alias("duplicate_texts"),
+        (F.sum("_positive") / F.sum("_known")).alias("positive_share"),
+        *[F.min(F.when(F.col("_upto") >= F.col("_all") * share, F.col("_words"))).alias(name) for name, share in QUARTILES])

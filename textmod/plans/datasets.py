@@ -96,9 +96,7 @@ def training_table_frame(spark: SparkSession, data_dir: str) -> DataFrame:
                                     tx.read_mapping(lm, "comments", COMMENT_FLAGS), empty_as=["clean"])
     c = comments.select(F.lit("comments").alias("source"), "id", "split",
                         F.col("comment_text").alias("text"), "labels")
-    loaded = posts_frame(spark, data_dir)
-    cons = po.consensus_label(loaded).where(F.col("consensus").isNotNull())
-    posts = cons.join(loaded.select("split", "example_idx", "post_tokens"), ["split", "example_idx"])
+    posts = po.consensus_label(posts_frame(spark, data_dir), "post_tokens").where(F.col("consensus").isNotNull())
     posts = tx.map_source_labels(posts, F.array("consensus"), tx.read_mapping(lm, "posts", CLASS_NAMES))
     p = posts.select(F.lit("posts").alias("source"), "id", "split",
                      F.array_join("post_tokens", " ").alias("text"), "labels")

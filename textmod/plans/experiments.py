@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from textmod.functions.text import word_count_bin
 from textmod.operators import drift, experiments
 from textmod.operators import requests as rq
-from textmod.plans.moderation import decisions_frame
 from textmod.tables import read_table
 
 UTC = dt.timezone.utc
@@ -52,7 +51,9 @@ def cuped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ab_test_block_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arm against control on the share of a user's February requests that are blocked."""
-    d = decisions_frame(spark, data_dir).where(_between("event_ts", FEB))
+    # Copies of a request agree on event_ts, so the month can be read from the scan on.
+    sent = read_table(spark, data_dir, "requests").where(_between("event_ts", FEB))
+    d = rq.decide_requests(sent, read_table(spark, data_dir, "model_scores"))
     y = d.groupBy("user_id").agg(F.avg(F.when(F.col("verdict") == "BLOCK", 1.0).otherwise(0.0)).alias("y"))
     units = _units(spark, data_dir).join(y, "user_id", "inner")
     return experiments.welch_compare(units, "y").select(

@@ -76,13 +76,11 @@ def comments_from_frames(train: DataFrame | None, test_texts: DataFrame | None,
         df = df.unionByName(p)
     df = _checked_flags(df)
     if check_keys:
-        # Counts per key are aggregated map-side and joined back (null-safe on id), so an id
-        # repeated in a large share of the rows is never held whole by one task.
-        counts = df.groupBy("split", "id").agg(F.count(F.lit(1)).alias("_n")).select(
-            F.col("split").alias("_k_split"), F.col("id").alias("_k_id"), "_n")
-        keyed = df.join(counts, (df["split"] == counts["_k_split"]) & df["id"].eqNullSafe(counts["_k_id"]))
-        df = require(keyed.drop("_k_split", "_k_id"), F.col("_n") == 1,
-                     F.concat(F.lit("repeated id in split: "), F.col("id"))).drop("_n")
+        # One aggregation counts the rows of a key and keeps one of them; it combines rows before
+        # the shuffle, so an id repeated in a large share of them is never held whole by one task.
+        rows = df.groupBy("split", "id").agg(F.count(F.lit(1)).alias("_n"),
+                                             F.first(F.struct("comment_text", *COMMENT_FLAGS)).alias("_row"))
+        df = require(rows, F.col("_n") == 1, F.concat(F.lit("repeated id in split: "), F.col("id"))).select("split", "id", "_row.*")
     return mask_missing_labels(df).select(*COMMENT_COLUMNS)
 
 
