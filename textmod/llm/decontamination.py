@@ -89,7 +89,8 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text
     """``docs`` without the rows whose text shares a passage with a benchmark item."""
     passages = stored(benchmark_passages(docs, benchmark, text).select(F.col("text_key").alias("_key")).distinct(),
                       "contaminated-texts")
-    return docs.join(broadcast_if_small(passages), text_key(F.col(text)) == F.col("_key"), "left_anti")
+    passages = broadcast_if_small(passages)
+    return docs.join(passages, text_key(docs[text]) == passages["_key"], "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
