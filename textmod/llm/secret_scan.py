@@ -4,13 +4,16 @@ Three patterns find assigned passwords and tokens, access key ids and long hexad
 Beside them, every longer string that follows a sensitive word is judged by its novelty: how many
 bytes it adds when the text before it is compressed by Zstandard, whose dictionary is the code around
 the string and a list of common identifiers.  Names, words and repeated strings are found in the
-dictionary and add little; a random key adds almost its own length.
+dictionary and add little; a random key adds almost its own length.  Secrets of several parts, such as
+the lines of a private key or the parts of a signed token, are followed to their end.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
+from itertools import accumulate
 
 import pandas as pd
 import zstandard
@@ -28,7 +31,15 @@ KINDS = ["assign", "access", "hex", "novel"]
 _SENSITIVE = re.compile(r"(?:passw|secret|token|api.?key|access.?key|private.?key|credential|bearer|auth)", re.I | re.A)
 _SENSITIVE_WORDS = ("passw", "secret", "token", "key", "credential", "bearer", "auth")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-#: A candidate begins at most this many characters after a sensitive word.
+#: What joins the parts of one secret: a dot, or white space and escaped or quoted line ends.
+_JOINT = r"""(?:\.|(?:\\[rn]|\+(?=\s)|[\s"'\\,>#*|])++)"""
+#: A further part has no "=" but at its end, and is no name that a value follows.
+_FURTHER = re.compile(_JOINT + r"([A-Za-z0-9+/_-]{16,}+={0,2}+)(?![A-Za-z0-9=:(])")
+#: The last line of a wrapped key may be shorter; padding or the end mark tells it from other words.
+_LAST_LINE = re.compile(_JOINT + rf"([A-Za-z0-9+/]{{1,15}}+(?:={{1,2}}+(?![A-Za-z0-9=])|(?={_JOINT}-----END)))")
+#: Wrapped keys have lines of at least this length.
+WRAPPED = 60
+#: The first part of a secret begins at most this many characters after a sensitive word.
 REACH = 48
 #: The code on either side of a candidate that serves as its dictionary.
 AROUND = 2048
@@ -51,18 +62,43 @@ def novelty(before: str, candidate: str, after: str = "") -> float:
     return (len(packer.compress(lead + own)) - len(packer.compress(lead))) / len(own)
 
 
+def _is_novel(text: str, start: int, end: int) -> bool:
+    return novelty(text[max(0, start - AROUND):start], text[start:end], text[end:end + AROUND]) >= NOVELTY
+
+
+def _next_part(text: str, start: int, end: int) -> tuple[int, int] | None:
+    """The string that closely follows the one at ``start:end`` and may belong to the same secret."""
+    wrapped = end - start >= WRAPPED
+    if (match := _FURTHER.match(text, end)) and (wrapped or re.search("[0-9]", match[1])):
+        return match.span(1)
+    return match.span(1) if wrapped and (match := _LAST_LINE.match(text, end)) else None
+
+
 def _novel(text: str, taken: list[tuple[int, int]]) -> list[tuple[int, int, str]]:
+    taken = sorted(taken)
+    starts, ends = [a for a, _ in taken], list(accumulate((b for _, b in taken), max))
+
+    def is_taken(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)
+        return before > 0 and ends[before - 1] > start
+
     found, end_of_last = [], 0
     for word in _SENSITIVE.finditer(text):
-        for match in _CANDIDATE.finditer(text, max(word.end(), end_of_last), word.end() + REACH + AROUND):
+        while match := _CANDIDATE.search(text, max(word.end(), end_of_last), word.end() + REACH + AROUND):
             start, end = match.span()
             if start > word.end() + REACH:
                 break
             end_of_last = end
-            if any(start < b and a < end for a, b in taken) or not re.search("[0-9]", match[0]):
+            if not is_taken(start, end) and not (re.search("[0-9]", match[0]) and _is_novel(text, start, end)):
                 continue
-            if novelty(text[max(0, start - AROUND):start], match[0], text[end:end + AROUND]) >= NOVELTY:
-                found.append((start, end, "novel"))
+            part = start, end
+            while part:
+                end_of_last = part[1]
+                if not is_taken(*part):
+                    found.append((*part, "novel"))
+                part = _next_part(text, *part)
+                if part and part[1] - part[0] >= 16 and not is_taken(*part) and not _is_novel(text, *part):
+                    break
     return found
 
 
