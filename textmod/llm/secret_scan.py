@@ -13,7 +13,7 @@ from __future__ import annotations
 import hashlib
 import re
 from bisect import bisect_left
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import pandas as pd
 import zstandard
@@ -30,7 +30,9 @@ KINDS = ["assign", "access", "hex", "novel"]
 
 _SENSITIVE = re.compile(r"(?:passw|secret|token|api.?key|access.?key|private.?key|credential|bearer|auth)", re.I | re.A)
 _SENSITIVE_WORDS = ("passw", "secret", "token", "key", "credential", "bearer", "auth")
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: Characters of the shortest string that is judged.
+SHORTEST = 16
+_CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}")
 #: What joins the parts of one secret: a dot, or white space and escaped or quoted line ends.
 _JOINT = r"""(?:\.|(?:\\[rn]|\+(?=\s)|[\s"'\\,>#*|])++)"""
 #: A further part has no "=" but at its end, and is no name that a value follows.
@@ -45,6 +47,8 @@ REACH = 48
 AROUND = 2048
 #: Bytes added per byte of the string, from which it is reported.
 NOVELTY = 0.8
+#: Zstandard codes up to so many new characters as they are; more of them it shortens even when they are random.
+PLAIN = 63
 #: Common identifiers and words of configuration files.
 IDENTIFIERS = (b"username password passwd secret token access_token refresh_token api_key apikey private_key public_key "
                b"client_id client_secret authorization authentication bearer credentials environment configuration "
@@ -63,7 +67,10 @@ def novelty(before: str, candidate: str, after: str = "") -> float:
 
 
 def _is_novel(text: str, start: int, end: int) -> bool:
-    return novelty(text[max(0, start - AROUND):start], text[start:end], text[end:end + AROUND]) >= NOVELTY
+    """Whether the string, or one of the equal pieces that a longer one is cut into, is novel."""
+    pieces = -(-(end - start) // PLAIN)
+    cuts = [start + (end - start) * i // pieces for i in range(pieces + 1)]
+    return any(novelty(text[max(0, a - AROUND):a], text[a:b], text[b:b + AROUND]) >= NOVELTY for a, b in pairwise(cuts))
 
 
 def _next_part(text: str, start: int, end: int) -> tuple[int, int] | None:
@@ -84,10 +91,9 @@ def _novel(text: str, taken: list[tuple[int, int]]) -> list[tuple[int, int, str]
 
     found, end_of_last = [], 0
     for word in _SENSITIVE.finditer(text):
-        while match := _CANDIDATE.search(text, max(word.end(), end_of_last), word.end() + REACH + AROUND):
+        while begin := _CANDIDATE.search(text, max(word.end(), end_of_last), word.end() + REACH + SHORTEST):
+            match = _CANDIDATE.match(text, begin.start())
             start, end = match.span()
-            if start > word.end() + REACH:
-                break
             end_of_last = end
             if not is_taken(start, end) and not (re.search("[0-9]", match[0]) and _is_novel(text, start, end)):
                 continue
@@ -97,7 +103,7 @@ def _novel(text: str, taken: list[tuple[int, int]]) -> list[tuple[int, int, str]
                 if not is_taken(*part):
                     found.append((*part, "novel"))
                 part = _next_part(text, *part)
-                if part and part[1] - part[0] >= 16 and not is_taken(*part) and not _is_novel(text, *part):
+                if part and part[1] - part[0] >= SHORTEST and not is_taken(*part) and not _is_novel(text, *part):
                     break
     return found
 
