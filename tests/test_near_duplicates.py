@@ -3,6 +3,8 @@ every reported pair is truly similar with its exact Jaccard index, and at least
 similar pairs are reported."""
 
 import os
+import random
+from itertools import combinations
 
 import duckdb
 import pytest
@@ -69,3 +71,22 @@ def test_a_large_family_of_copies_stays_linear(spark):
     family = [(" ".join([*words[:30], f"x{i}", *words[31:]]),) for i in range(1000)]
     found = similarity.near_duplicate_clusters(spark.createDataFrame(family + [("quite another text",)], "text string")).collect()
     assert len(found) == 1000 and len({r.cluster_id for r in found}) == 1
+
+
+@pytest.mark.parametrize("values", [40, 80])
+def test_a_family_of_mostly_different_texts_keeps_its_similar_pairs(spark, values):
+    """Made-up texts with one frame and four varying words: those with two of them in common are similar."""
+    rng = random.Random(values)
+    family = sorted({tuple(rng.randrange(values) for _ in range(4)) for _ in range(2000)})
+
+    def text(member):
+        words = [f"w{i}" for i in range(62)]
+        for slot, value in enumerate(member):
+            words[10 + 12 * slot] = f"x{slot}_{value}"
+        return " ".join(words)
+
+    pairs = [(a, b) for a, b in combinations(family, 2) if sum(x == y for x, y in zip(a, b)) >= 2]
+    found = similarity.near_duplicate_clusters(spark.createDataFrame([(text(m),) for m in family], "text string")).collect()
+    cluster = {r.text: r.cluster_id for r in found}
+    share = sum(text(a) in cluster and cluster[text(a)] == cluster.get(text(b)) for a, b in pairs) / len(pairs)
+    assert share >= 0.99, share

@@ -83,18 +83,52 @@ def near_duplicate_pairs(texts: DataFrame, text: str = "text", threshold: float
             .select(F.least("ta", "tb").alias("text_a"), F.greatest("ta", "tb").alias("text_b"), "jaccard"))
 
 
+def _pairs_left(band_sigs: DataFrame, docs: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
+    """The pairs ``id_a, id_b`` that may be similar and share a signature, but not yet a group.
+
+    In a signature's largest group all are linked already, so one text of each pair is outside of it.
+    Two similar texts also share one of their rarest shingles: with ``o`` shingles in common, the first
+    ``size - o + 1`` of each in any fixed order meet.  So a family of texts with a common frame is
+    split by what differs in them, and no similar pair is lost."""
+    placed = (band_sigs.join(groups.withColumnRenamed("node", "id"), "id", "left")
+              .select("id", "band", "sig", F.coalesce("component", "id").alias("c")))
+    # Of up to three texts, two of which are representatives, all pairs have been compared.
+    mixed = (placed.groupBy("band", "sig", "c").agg(F.count(F.lit(1)).alias("k"))
+             .groupBy("band", "sig").agg(F.sum("k").alias("texts"), F.count(F.lit(1)).alias("groups"), F.max_by("c", "k").alias("main"))
+             .where("texts > 3 AND groups > 1").select("band", "sig", "main"))
+    members = placed.join(mixed, ["band", "sig"]).groupBy("id", "c").agg(F.max(F.col("c") != F.col("main")).alias("outside"))
+    shingles = stored(docs.join(members, "id").select("id", "c", "outside", F.size("sh").alias("n"), F.explode("sh").alias("s"))
+                      .withColumn("s", F.xxhash64("s")), "shingles")
+
+    def first(least_common: float) -> Column:
+        return F.col("n") - F.ceil(F.col("n") * F.lit(least_common) - 1e-9) + 1
+
+    rarest = (shingles.join(shingles.groupBy("s").agg(F.count(F.lit(1)).alias("k")), "s").groupBy("id", "c", "outside", "n")
+              .agg(F.sort_array(F.collect_list(F.struct("k", "s"))).alias("by_k"))
+              .select("id", "c", "outside", "n", F.posexplode(F.slice("by_k", F.lit(1), first(threshold).cast("int"))).alias("at", "s"))
+              .withColumn("s", F.col("s.s")))
+    # The smaller set of a pair has more in common with the other, for its size, than the larger one.
+    small = rarest.where(F.col("at") < first(2 * threshold / (1 + threshold))).alias("a")
+    return (small.join(rarest.alias("b"), "s")
+            .where("a.c != b.c AND (a.outside OR b.outside) AND a.n <= b.n").where(F.col("a.n") >= F.col("b.n") * threshold - 1e-9)
+            .select(F.least("a.id", "b.id").alias("id_a"), F.greatest("a.id", "b.id").alias("id_b")).distinct())
+
+
 def near_duplicate_clusters(texts: DataFrame, text: str = "text", threshold: float = 0.8,
                             bands: int = 30, rows: int = 6, n: int = 3) -> DataFrame:
     """``text, cluster_id`` for every distinct text that is linked to another: the clusters are the
     connected components of the links between similar texts.
 
-    In each band a text is compared with two representatives of its signature, not with all that
-    share it, so a family of copies costs as many comparisons as it has members."""
+    In each band a text is first compared with two representatives of its signature, not with all that
+    share it, so a family of copies costs as many comparisons as it has members.  Where that leaves
+    several groups under one signature, the pairs between them are compared too."""
     docs, band_sigs = _band_signatures(texts, text, bands, rows, n)
     band_sigs = stored(band_sigs, "band-signatures")
     ends = band_sigs.groupBy("band", "sig").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first != last")
     cand = (band_sigs.join(ends, ["band", "sig"]).select("id", F.explode(F.array("first", "last")).alias("other"))
             .where("id != other").select(F.least("id", "other").alias("id_a"), F.greatest("id", "other").alias("id_b")).distinct())
     groups = connected_components(_similar(cand, docs, threshold).select("id_a", "id_b"), "id_a", "id_b")
+    more = _similar(_pairs_left(band_sigs, docs, groups, threshold), docs, threshold).select("id_a", "id_b")
+    groups = connected_components(groups.toDF("id_a", "id_b").union(more), "id_a", "id_b")
     return groups.join(docs.select(F.col("id").alias("node"), "t"), "node").select(
         F.col("t").alias("text"), F.col("component").cast("string").alias("cluster_id"))
