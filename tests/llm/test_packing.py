@@ -21,6 +21,12 @@ def test_ids_equal_the_tokenizers_library():
         assert encoder(vocabulary_path()).encode(text) == ids.tobytes()
 
 
+def test_ids_of_a_very_long_run_of_spaces():
+    text = "some words" + " " * 2_000_000 + "and <|endoftext|> more"
+    ids = Tokenizer.from_file(vocabulary_path()).encode(text, add_special_tokens=False).ids
+    assert encoder(vocabulary_path()).encode(text) == np.array(ids, dtype="<u4").tobytes()
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_fullest_combination_against_all_combinations(seed):
     rng = random.Random(seed)

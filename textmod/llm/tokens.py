@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import json
 import os
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
+import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 VOCABULARY = "byte_bpe_50k.json"
 #: The split pattern of the byte-level BPE vocabularies.
@@ -29,9 +31,11 @@ class BpeEncoder:
     """Gives a text's ids as little-endian unsigned 32-bit integers.
 
     The ids are those of the ``tokenizers`` library for the same file; ``tiktoken`` computes them
-    about five times as fast."""
+    about five times as fast, but can't split texts with about a million white-space characters in a
+    row.  ``tokenizers`` encodes those itself."""
 
     def __init__(self, path: str):
+        self._path = path
         with open(path, encoding="utf-8") as f:
             content = json.load(f)
         special = {t["content"]: t["id"] for t in content["added_tokens"] if t["special"]}
@@ -40,7 +44,15 @@ class BpeEncoder:
         self._bpe = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
     def encode(self, text: str) -> bytes:
-        return self._bpe.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
+        try:
+            ids = self._bpe.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # the splitter's stack is full
+            ids = np.array(self._any_length.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+        return ids.astype("<u4", copy=False).tobytes()
+
+    @cached_property
+    def _any_length(self) -> Tokenizer:
+        return Tokenizer.from_file(self._path)
 
 
 @lru_cache(maxsize=2)
