@@ -2,6 +2,7 @@
 
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -66,3 +67,28 @@ def test_ratios_against_the_formula():
     ordinary, toxic = (6 - 0.75) / 8 + 0.75 * 2 / 8 * shared["^^^a"], (1 - 0.75) / 1 + 0.75 * 1 / 1 * shared["^^^a"]
     assert ratios.seen.iloc[0] == pytest.approx(np.log(toxic / ordinary))
     assert shared["^^^a"] + shared["^^^b"] == pytest.approx(1)
+
+
+@pytest.mark.parametrize("texts", [["good words here", "BAD!!!"], ["all the same"] * 8])
+def test_quality_of_texts_without_variation(spark, texts):
+    """One labelled text of each class, or equal texts in both."""
+    ids = [i for i in range(100) if zlib.crc32(str(i).encode()) % 5][:len(texts)]
+    docs = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, n % 2) for n, i in enumerate(ids)], "doc_id long, quality int")
+    assert all(0 <= r["quality"] <= 1 for r in quality.score_quality(docs, quality.fit_quality(docs, labels)).collect())
+
+
+def test_quality_scores_against_the_density_formula(spark, tables):
+    docs, labels = tables
+    known = docs.join(labels.where("quality in (0, 1)"), "doc_id").where(~quality.is_held_out(F.col("doc_id")))
+    rows = known.dropDuplicates(["doc_id"]).select("text", "quality").collect()
+    x, y = np.array([quality.statistics(r[0]) for r in rows]), np.array([r[1] for r in rows])
+    z, densities = (x - x.mean(axis=0)) / x.std(axis=0), []
+    common = sum(np.cov(z[y == c].T, bias=True) * (y == c).mean() for c in (0, 1))
+    for c in (0, 1):
+        own = 0.8 * np.cov(z[y == c].T, bias=True) + 0.2 * common
+        own = 0.95 * own + (0.05 * np.trace(own) / len(own) + quality.LEAST_VARIANCE) * np.eye(len(own))
+        far = z - z[y == c].mean(axis=0)
+        densities.append(np.log((y == c).mean()) - 0.5 * np.einsum("ij,jk,ik->i", far, np.linalg.inv(own), far) - 0.5 * np.linalg.slogdet(own)[1])
+    want = 1 / (1 + np.exp(np.clip(densities[0] - densities[1], -500, 500)))
+    assert np.allclose(quality.fit_quality(docs, labels).score(x), want, atol=0.01)

@@ -75,3 +75,11 @@ def test_neighbours_against_brute_force(spark):
     assert hits >= 0.9 * 600
     assert neighbours.nearest_neighbours(table.where("vec_id < 3"), F.col("vec_id") == 0).count() == 2
     assert neighbours.nearest_neighbours(table.where("false"), F.col("vec_id") == 0).count() == 0
+
+
+def test_equally_near_vectors_come_by_id(spark):
+    """Sixty vectors at the same distance from the query."""
+    rows = [(0, [1.0] + [0.0] * 60)] + [(i, [1.0] + [float(i == j) for j in range(1, 61)]) for i in range(60, 0, -1)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == list(range(1, 11)) and {r.score for r in found} == {1.0}

@@ -26,6 +26,8 @@ ROWS_PER_CLASS = 20_000
 THRESHOLD = 0.3
 SHRINK_TO_COMMON = 0.2
 SHRINK_TO_EQUAL = 0.05
+#: Added to every variance, so that texts without any variation can be fitted too.
+LEAST_VARIANCE = 1e-6
 STATISTICS = ["length", "word_length", "capitals", "signs", "symbols", "digits", "word_endings", "repeated_words",
               "different_words", "repeated_lines", "byte_entropy"]
 
@@ -99,7 +101,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows_per_class: int = ROWS_P
     """Fits on about ``rows_per_class`` documents of each class (all, if there are fewer).
 
     ``labels`` has ``doc_id, quality`` (1 good, 0 poor); other labels and held-out ids are ignored.
-    If a class has no rows, every text scores 0.5."""
+    If a class has no rows, as with empty tables, every text scores 0.5."""
     sizes, width = class_sizes(labels, "quality"), len(STATISTICS)
     moments = _moments(labelled_sample(docs, labels, "quality", {0: rows_per_class, 1: rows_per_class}))
     if len(moments) < 2:
@@ -114,14 +116,17 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows_per_class: int = ROWS_P
     classes = []
     for y in (0, 1):
         own = (1 - SHRINK_TO_COMMON) * scatter[y] / moments[y][0] + SHRINK_TO_COMMON * common
-        own = (1 - SHRINK_TO_EQUAL) * own + SHRINK_TO_EQUAL * np.trace(own) / width * np.eye(width)
+        own = (1 - SHRINK_TO_EQUAL) * own + (SHRINK_TO_EQUAL * np.trace(own) / width + LEAST_VARIANCE) * np.eye(width)
         factor = np.linalg.cholesky(own)
         classes.append((sizes[y] / sum(sizes.values()), means[y], np.linalg.inv(factor), float(np.log(np.diag(factor)).sum())))
     return QualityModel(centre, spread, classes)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``docs`` with ``quality``, from 0 to 1.  Null texts are scored as empty ones."""
+    """``docs`` with ``quality``, from 0 to 1; an input column of that name is replaced.
+
+    Null texts are scored as empty ones.  Every row gets its own score, so repeated rows stay and get equal ones, and
+    an empty table stays empty."""
     @F.pandas_udf("double")
     def quality(texts: pd.Series) -> pd.Series:
         return pd.Series(model.score(np.array([statistics(t) for t in texts]).reshape(-1, len(STATISTICS))))
