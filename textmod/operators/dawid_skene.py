@@ -1,120 +1,115 @@
-"""Dawid-Skene: each item's true class and each annotator's confusion matrix, fitted jointly
-by expectation maximisation over all votes.
-
-The votes table (one row per vote, with its item's vote count) is hash-partitioned by item once
-and cached.  Each round is one Spark job over it:
-* E step: votes joined to a parameter table (one row per annotator) and summed per item.  The
-  table carries the log confusion entries of this round and of the previous one, so the same pass
-  gives the posteriors under both and the largest change of any posterior, with nothing cached
-  between rounds;
-* M step: posteriors joined back to the votes (same partitioning) and summed per annotator into
-  the expected counts and each item's share of the prior; partial sums are combined map-side.
-The new parameter table is written below the checkpoint folder, which also cuts the lineage, and
-Spark picks each join by the table's true size.  Only the prior and the largest change, observed
-while the table is written, reach the driver.
+"""Dawid-Skene: each item's true class and each annotator's confusion matrix, fitted jointly by
+expectation maximisation over all votes.
+
+The votes are cached by item.  The class prior is kept as one more annotator, who votes once on every item, so a
+round needs a single shuffle: votes meet their annotators' parameters, windows over the items turn them into
+posteriors, and these are summed per annotator into the next parameters.
+
+A Spark job costs far more to start than a round over few votes takes, so a job runs several rounds.  It
+notes how far posteriors moved in each of them; if an earlier one met the limit, the job's rounds up to that
+one are run again from the parameters stored before it.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textmod.session import new_work_dir
 
-
-def _softmax(logs: list[Column]) -> list[Column]:
-    m = F.greatest(*logs)
-    exps = [F.exp(x - m) for x in logs]
-    total = exps[0]
-    for e in exps[1:]:
-        total = total + e
-    return [e / total for e in exps]
-
-
-def _log_terms(votes: DataFrame, params: DataFrame, k: int, cols: list[str]) -> DataFrame:
-    """Per item: for each array column of ``params`` and class c, the sum of the log confusion
-    entries of the item's votes, and the vote shares."""
-    sums = [F.sum(F.element_at(F.col(a), F.col("label") + F.lit(c * k + 1))).alias(f"_{a}{c}")
-            for a in cols for c in range(k)]
-    shares = [F.avg((F.col("label") == c).cast("double")).alias(f"_sh{c}") for c in range(k)]
-    return votes.join(params, "annotator").groupBy("item").agg(*sums, *shares)
-
-
-def _under(terms: str, log_prior: list[float]) -> list[Column]:
-    """Posteriors of the classes from an item's summed log terms and the log prior."""
-    prior = F.lit(log_prior)  # an array, so that every round runs the same generated code
-    return _softmax([F.col(f"_{terms}{c}") + F.element_at(prior, c + 1) for c in range(len(log_prior))])
-
-
-def _m_step(votes: DataFrame, post: DataFrame, k: int, smoothing: float, n_items: int,
-            path: str) -> tuple[DataFrame, list[float], float | None]:
-    """Parameters re-estimated from the posteriors ``post``: the table (annotator, lt) written to
-    ``path`` and read back, the log prior, and the largest ``delta`` in ``post``."""
-    sums = [F.sum(F.when(F.col("label") == seen, F.col(f"t{c}")).otherwise(0.0)).alias(f"s{c}_{seen}")
-            for c in range(k) for seen in range(k)]
-    shares = [F.sum(F.col(f"t{c}") / F.col("n")).alias(f"q{c}") for c in range(k)]
-    counts = votes.join(post, "item").groupBy("annotator").agg(*sums, *shares, F.max("delta").alias("d"))
+ROUNDS_PER_JOB = 4
+VOTES_PER_TASK = 100_000
+#: Parameters of up to so many annotators (some 40 MB) go to every executor; those of more are joined by a shuffle.
+BROADCAST_ANNOTATORS = 100_000
+PRIOR = "prior"
+
+
+def _each(k: int, template: str) -> str:
+    """The template once per class ``{c}``, joined by commas."""
+    return ", ".join(template.format(c=c) for c in range(k))
+
+
+def _votes(votes: DataFrame, k: int) -> DataFrame:
+    """``item, annotator, label, sh0, ...`` (the item's vote shares), with the prior's votes."""
+    shares = [F.avg((F.col("label") == c).cast("double")).alias(f"sh{c}") for c in range(k)]
+    items = votes.groupBy("item").agg(*shares)
+    named = votes.select("item", F.concat(F.lit("annotator "), F.coalesce(F.col("annotator").cast("string"), F.lit(""))).alias("annotator"),
+                         F.col("label").cast("int").alias("label"))
+    return named.join(items, "item").unionByName(items.withColumns({"annotator": F.lit(PRIOR), "label": F.lit(0)}))
+
+
+def _posteriors(votes: DataFrame, params: DataFrame, k: int) -> DataFrame:
+    """The votes with their item's posteriors under the parameters ``now`` (``t0``, ...) and the largest
+    ``change`` since those under ``before``, or since the vote shares where there are none."""
+    logs = [f"sum({p}[{c * k} + label]) over (partition by item) as {p}{c}" for p in ("now", "before") for c in range(k)]
+    weights = [f"exp({p}{c} - greatest({_each(k, p + '{c}')})) as {p[0]}{c}" for p in ("now", "before") for c in range(k)]
+    totals = {p: " + ".join(f"{p}{c}" for c in range(k)) for p in "nb"}
+    moved = _each(k, f"abs(n{{c}} / ({totals['n']}) - coalesce(b{{c}} / ({totals['b']}), sh{{c}}))")
+    return (votes.join(params, "annotator").selectExpr("*", *logs).selectExpr("*", *weights)
+            .selectExpr("item", "annotator", "label", "now", "changes", *[f"n{c} / ({totals['n']}) as t{c}" for c in range(k)],
+                        f"greatest({moved}) as change"))
+
+
+def _parameters(votes: DataFrame, k: int, smoothing: float) -> DataFrame:
+    """Parameters from the posteriors ``t0``, ...: per annotator the log confusion entries ``now``, those
+    ``before``, and the ``changes`` of all rounds of the job.  For the prior, ``now[c * k]`` is the log prior of
+    class ``c``."""
+    sums = [f"sum(if(label = {seen}, t{c}, 0D)) as s{c}_{seen}" for c in range(k) for seen in range(k)]
+    counts = votes.groupBy("annotator").agg(*map(F.expr, sums), F.expr("any_value(now) as before"), F.expr("any_value(changes) as changes"),
+                                            F.max("change").alias("change"))
+    of_prior = " + ".join(f"s{c}_0" for c in range(k))
     entries = []
     for c in range(k):
-        total = sum((F.col(f"s{c}_{seen}") + smoothing for seen in range(k)), F.lit(0.0))
-        entries.extend(F.log((F.col(f"s{c}_{seen}") + smoothing) / total) for seen in range(k))
-    observed = Observation()
-    params = counts.observe(observed, *[F.sum(f"q{c}").alias(f"q{c}") for c in range(k)], F.max("d").alias("d")).select(
-        "annotator", F.array(*entries).alias("lt"))
-    params.write.parquet(path)
-    found = observed.get
-    log_prior = [math.log((found[f"q{c}"] + smoothing) / (n_items + k * smoothing)) for c in range(k)]
-    return votes.sparkSession.read.schema(params.schema).parquet(path), log_prior, found["d"]
+        of_class = " + ".join(f"s{c}_{seen}" for seen in range(k))
+        total = f"(if(annotator = '{PRIOR}', {of_prior}, {of_class}) + {k * smoothing}D)"
+        entries += [f"ln((s{c}_{seen} + {smoothing}D) / {total})" for seen in range(k)]
+    return counts.selectExpr("annotator", f"array({', '.join(entries)}) as now", "before", "array_append(changes, change) as changes")
 
 
 def fit_dawid_skene(votes: DataFrame, k: int = 3, smoothing: float = 0.01, tol: float = 1e-6,
                     max_rounds: int = 200) -> tuple[DataFrame, int]:
-    """``votes``: columns item, annotator, label (0..k-1), one row per vote.  Returns the final
-    posteriors (item, t0..t{k-1}) and the number of rounds run; without votes there are none."""
-    v = (votes.select("item", "annotator", F.col("label").cast("int").alias("label"))
-         .repartition("item"))
-    # Per-item vote counts by aggregation and join (both keep the item partitioning), so a
-    # very large item is combined map-side rather than held whole by one task.
-    v = v.join(v.groupBy("item").agg(F.count(F.lit(1)).alias("n")), "item").cache()
-    n_items = v.select("item").distinct().count()
-    names = [f"t{c}" for c in range(k)]
-    shares = v.groupBy("item").agg(*[F.avg((F.col("label") == c).cast("double")).alias(t) for c, t in enumerate(names)])
-    if not n_items:
-        return shares, 0
-    base = new_work_dir(v.sparkSession, "dawid-skene")
-    params, log_prior, _ = _m_step(v, shares.withColumn("delta", F.lit(None).cast("double")), k, smoothing, n_items,
-                                   f"{base}/round-0")
-    previous, previous_prior, rounds = None, None, 0
-    for rounds in range(1, max_rounds + 1):
-        if previous is None:
-            terms = _log_terms(v, params, k, ["lt"])
-            old = [F.col(f"_sh{c}") for c in range(k)]
-        else:
-            both = params.join(previous.withColumnRenamed("lt", "lo"), "annotator")
-            terms = _log_terms(v, both, k, ["lt", "lo"])
-            old = _under("lo", previous_prior)
-        new = _under("lt", log_prior)
-        change = F.greatest(*[F.abs(n - o) for n, o in zip(new, old)])
-        post = terms.select("item", *[n.alias(t) for n, t in zip(new, names)], change.alias("delta"))
-        next_params, next_prior, delta = _m_step(v, post, k, smoothing, n_items, f"{base}/round-{rounds}")
-        if delta <= tol or rounds == max_rounds:
+    """``votes``: columns item, annotator, label (0..k-1), one row per vote; votes without an annotator count as those
+    of one more.  Returns the final posteriors (item, t0..t{k-1}) and the number of rounds run; without votes there
+    are none."""
+    spark, no_array = votes.sparkSession, F.lit(None).cast("array<double>")
+    everything = _votes(votes, k)
+    v = everything.repartition(1 + votes.count() // VOTES_PER_TASK, "item").sortWithinPartitions("item").cache()
+    small = v.select("annotator").distinct().count() <= BROADCAST_ANNOTATORS
+    base = new_work_dir(spark, "dawid-skene")
+
+    def stored_after(params: DataFrame, rounds: int, name: str) -> DataFrame:
+        """The parameters after some more rounds, written and read back."""
+        params = params.withColumn("changes", F.array().cast("array<double>"))
+        for _ in range(rounds):
+            params = _parameters(_posteriors(v, F.broadcast(params) if small else params, k), k, smoothing)
+        params.write.parquet(f"{base}/{name}")
+        return spark.read.schema(params.schema).parquet(f"{base}/{name}")
+
+    start = v.select("*", *[F.col(f"sh{c}").alias(f"t{c}") for c in range(k)], no_array.alias("now"), no_array.alias("changes"),
+                     F.lit(None).cast("double").alias("change"))
+    params, done, met = stored_after(_parameters(start, k, smoothing), 0, "round-0"), 0, None
+    while met is None and done < max_rounds:
+        more = min(ROUNDS_PER_JOB, max_rounds - done)
+        following = stored_after(params, more, f"round-{done + more}")
+        prior = following.where(F.col("annotator") == PRIOR).first()
+        if prior is None:
             break
-        previous, previous_prior, params, log_prior = params, log_prior, next_params, next_prior
-    final = _log_terms(v, params, k, ["lt"])
-    return final.select("item", *[p.alias(t) for p, t in zip(_under("lt", log_prior), names)]), rounds
+        met = next((n for n, change in enumerate(prior["changes"], 1) if change <= tol), None)
+        if met not in (None, more):
+            following = stored_after(params, met, f"round-{done + met}")
+        params, done = following, done + (met or more)
+    last = params.select("annotator", F.col("before" if done else "now").alias("now"), no_array.alias("before"), "changes")
+    final = _posteriors(v, last, k)
+    return final.where(F.col("annotator") == PRIOR).select("item", *[f"t{c}" for c in range(k)]), done
+
+
+def _most_likely(classes: list[str]) -> Column:
+    """The class of the largest posterior, ties to the earlier class."""
+    posteriors = [F.col(f"t{c}") for c in range(len(classes))]
+    return F.element_at(F.array(*map(F.lit, classes)), F.array_position(F.array(*posteriors), F.greatest(*posteriors)).cast("int"))
 
 
 def dawid_skene_labels(votes: DataFrame, classes: list[str], **kw) -> DataFrame:
     """Posterior of each class per item and the most likely class (ties to the earlier class)."""
     post, _ = fit_dawid_skene(votes, len(classes), **kw)
-    best = F.lit(classes[-1])
-    for j in reversed(range(len(classes))):
-        cond = F.lit(True)
-        for o in range(len(classes)):
-            if o != j:
-                cond = cond & (F.col(f"t{j}") >= F.col(f"t{o}"))
-        best = F.when(cond, F.lit(classes[j])).otherwise(best)
-    return post.select("item", *[F.col(f"t{j}").alias(f"p_{c}") for j, c in enumerate(classes)],
-                       best.alias("label"))
+    return post.select("item", *[F.col(f"t{j}").alias(f"p_{c}") for j, c in enumerate(classes)], _most_likely(classes).alias("label"))
