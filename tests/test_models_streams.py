@@ -1,5 +1,6 @@
 """Classifier laws, Dawid-Skene against a plain reference, and stream restarts (made-up rows)."""
 
+import datetime as dt
 import math
 import os
 import re
@@ -8,9 +9,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from textmod.functions.text import word_count_bin
 from textmod.ml.classifier import TextClassifier, fit_classifier, linear_terms
 from textmod.operators.dawid_skene import fit_dawid_skene
-from textmod.streaming import service
+from textmod.operators.drift import detect_drift, learn_edges
+from textmod.streaming import drift, service
 
 TOXIC = ["idiot", "loser", "trash"]
 
@@ -109,8 +112,6 @@ REQ_SCHEMA = ("request_id bigint, client_id bigint, user_id bigint, text string,
 
 
 def _requests(spark, rows):
-    import datetime as dt
-
     def ts(h, m=0):
         return dt.datetime(2026, 1, 1, h, m, tzinfo=dt.timezone.utc)
 
@@ -158,34 +159,51 @@ def test_campaigns_do_not_depend_on_batches(spark):
     assert [(r.norm_text, r.users, r.requests) for r in found] == [("buy now", 5, 6)]
 
 
-def test_score_cache_scores_each_text_once_across_batches(spark):
-    land = tempfile.mkdtemp(prefix="textmod-test-")
-    base = tempfile.mkdtemp(prefix="textmod-test-")
-    seen = []
-
-    def scorer(texts):
-        seen.extend(r.text for r in texts.collect())
-        return texts.withColumn("scores", F.create_map(F.lit("toxic"), F.length("text").cast("double")))
+def test_scores_come_from_the_cache(spark):
+    """Made-up texts; the cache knows one of them by a score that the model would never give."""
+    land, base = tempfile.mkdtemp(prefix="textmod-test-"), tempfile.mkdtemp(prefix="textmod-test-")
+    spark.createDataFrame([("t2", -1.0, "m"), ("t1", -2.0, "other")], "text string, hate_score double, model_name string").write.parquet(f"{base}/cache/part=0")
+    schema = "request_id long, text string"
+    arriving = [[(1, "t1"), (2, "t1"), (3, "t2")], [(4, "T1"), (5, None), (6, "t1")], [(1, "t1")]]
+    process = service.score_with_cache(lambda text: F.length(text) + F.ascii(text) / 1000, "m", f"{base}/cache", f"{base}/out")
+    for n, rows in enumerate(arriving):
+        spark.createDataFrame(rows, schema).write.parquet(f"{land}/f{n}")
+        for _ in range(2):
+            service.run_batches(service.read_request_stream(spark, f"{land}/*", schema), process, f"{base}/ck")
+    process(spark.createDataFrame(arriving[0], schema), 0)  # a batch that is replayed
+    found = sorted((r.request_id, r.hate_score) for r in spark.read.parquet(f"{base}/out").collect())
+    assert found == [(1, 2.116), (1, 2.116), (2, 2.116), (3, -1.0), (4, 2.084), (5, None), (6, 2.116)]
+    cached = spark.read.parquet(f"{base}/cache").where("model_name = 'm'")
+    assert sorted(r.text for r in cached.collect()) == ["T1", "t1", "t2"]
 
-    process = service.score_with_cache(spark, f"{base}/cache", scorer, "v1")
 
-    def run():
-        stream = service.read_request_stream(spark, f"{land}/*", schema)
-        (stream.writeStream.option("checkpointLocation", f"{base}/ck").foreachBatch(process)
-         .trigger(availableNow=True).start().awaitTermination())
-
-    _requests(spark, [(1, 7, (10, 0), (10, 0)), (2, 7, (10, 5), (10, 5))]).write.parquet(f"{land}/f1")
-    schema = spark.read.parquet(f"{land}/f1").schema
-    run()
-    # The second arrival repeats text t2 under a new request and adds t3.
-    spark.createDataFrame([(3, 1, 8, "t2", "en", None, None), (4, 1, 8, "t3", "en", None, None)],
-                          REQ_SCHEMA).write.parquet(f"{land}/f2")
-    run()
-    cache = spark.read.parquet(f"{base}/cache").where(F.col("model_version") == "v1")
-    texts = sorted(r.text for r in cache.collect())
-    assert texts == ["t1", "t2", "t3"]
-    assert sorted(seen) == ["t1", "t2", "t3"]
-    # Another version starts its own batch 0 in the same cache.
-    service.score_with_cache(spark, f"{base}/cache", scorer, "v2")(spark.read.parquet(f"{land}/f1"), 0)
-    versions = spark.read.parquet(f"{base}/cache").groupBy("model_version").count().collect()
-    assert {r["model_version"]: r["count"] for r in versions} == {"v1": 3, "v2": 2}
+def test_streamed_drift_equals_that_of_the_table(spark):
+    """Made-up requests over three days in three batches, with a copy and a late row."""
+    land, base = tempfile.mkdtemp(prefix="textmod-test-"), tempfile.mkdtemp(prefix="textmod-test-")
+    start = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(i, "short" if i % 3 else "a longer text than that", start + dt.timedelta(minutes=17 * i)) for i in range(250)]
+    rows = [(*r, r[2] + dt.timedelta(minutes=i % 60)) for i, r in enumerate(rows)]
+    rows += [(5, "short", rows[5][2], rows[5][2] + dt.timedelta(minutes=50)), (999, "late", start, start + dt.timedelta(hours=30))]
+    rows.sort(key=lambda r: r[3])
+    schema, bin = "request_id long, text string, event_ts timestamp, ingest_ts timestamp", word_count_bin("text")
+    args = (bin, ["1-2", "3-5", "0"], {"1-2": 0.9, "0": 0.1}, [])
+    for n, part in enumerate([rows[:40], rows[40:41], rows[41:]]):
+        spark.createDataFrame(part, schema).coalesce(1).write.parquet(f"{land}/f{n}")
+        stream = drift.on_time(service.read_request_stream(spark, f"{land}/*", schema, max_files_per_trigger=1))
+        service.run_changes(drift.monitor_drift(stream, *args), f"{base}/out", f"{base}/ck")
+    found = service.latest_rows(spark, f"{base}/out", ["window_start", "window_end"]).orderBy("window_start").collect()
+    table = drift.monitor_drift(drift.on_time(spark.createDataFrame(rows, schema)), *args).orderBy("window_start").collect()
+    assert [tuple(r) for r in found] == [tuple(r) for r in table] and sum(r["rows"] for r in found) == 250
+
+
+def test_drift_of_any_column(spark):
+    """Made-up columns: one shifts, one only changes its scale's direction of growth, one gains a category."""
+    before = spark.range(1000).selectExpr("id", "id / 10 as shifted", "cast(id % 7 as int) as same", "if(id % 2 = 0, 'a', null) as kind")
+    after = spark.range(500).selectExpr("id", "id / 10 + 40 as shifted", "cast(id % 7 as int) as same", "if(id % 2 = 0, 'a', 'b') as kind")
+    found = {r.feature: r for r in detect_drift(before, after, ["shifted", "same", "kind"]).collect()}
+    assert [found[f].alert for f in ("shifted", "same", "kind")] == [True, False, True] and found["same"]["rows"] == 500
+    edges = [sorted(before.toPandas()["shifted"])[100 * i - 1] for i in range(1, 10)]
+    assert learn_edges(before.selectExpr("'x' as feature", "shifted as value")).first()["edges"] == edges
+    bins = [sum(e < i / 10 + 40 for e in edges) for i in range(500)]
+    psi = sum((q - 0.1) * math.log(q / 0.1) for q in (max(bins.count(b) / 500, 1e-6) for b in range(10)))
+    assert abs(found["shifted"]["psi"] - psi) < 1e-9

@@ -7,9 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textmod.functions.labels import TAXONOMY
 from textmod.functions.text import word_count_bin
 from textmod.operators import drift, experiments
 from textmod.operators import requests as rq
+from textmod.session import stored
 from textmod.tables import read_table
 
 UTC = dt.timezone.utc
@@ -93,6 +95,18 @@ def monitor_drift_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.population_stability(cur, base, ["day"])
 
 
+def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model version, day and category, how far the scores lie from production's January scores.
+
+    The bins learnt from January are stored, so that later days are compared without its rows."""
+    scored = read_table(spark, data_dir, "model_scores")
+    each = F.array(*[F.struct(F.lit(c).alias("label"), F.col("scores")[c].alias("value")) for c in TAXONOMY])
+    january = scored.where((F.col("model_version") == rq.PRODUCTION_VERSION) & _between("scored_at", JAN)).select(F.inline(each))
+    bins = stored(drift.learn_bins(january, "label"), "score-bins")
+    later = scored.where(F.col("scored_at") >= F.lit(FEB[0])).select("model_version", rq.utc_day("scored_at").alias("day"), F.inline(each))
+    return drift.drift_from_bins(later, bins, ["model_version", "day", "label"], "label")
+
+
 # --- Independent SQL statements (DuckDB dialect) ---------------------------------------------
 
 _FEB_SQL = "event_ts >= TIMESTAMPTZ '2026-02-01 00:00:00+00' AND event_ts < TIMESTAMPTZ '2026-03-01 00:00:00+00'"
@@ -190,3 +204,27 @@ feat AS (
 base_g AS (SELECT g, bin, count(*) AS n FROM feat WHERE is_base GROUP BY 1, 2),
 cur AS (SELECT g, bin, count(*) AS n FROM feat WHERE is_cur GROUP BY 1, 2),
 """ + _PSI_SQL
+
+SCORE_DRIFT_SQL = f"""
+WITH label AS (SELECT unnest({TAXONOMY}) AS label),
+each AS (
+  SELECT model_version, CAST(scored_at AS DATE) AS day, label, CASE WHEN NOT isnan(scores[label]) THEN scores[label] END AS score,
+         model_version = '{rq.PRODUCTION_VERSION}' AND {_JAN_SQL.replace('event_ts', 'scored_at')} AS is_base,
+         scored_at >= TIMESTAMPTZ '2026-02-01 00:00:00+00' AS is_cur
+  FROM model_scores, label),
+ranked AS (SELECT label, score, row_number() OVER w AS place, count(*) OVER (PARTITION BY label) AS n
+           FROM each WHERE is_base AND score IS NOT NULL WINDOW w AS (PARTITION BY label ORDER BY score)),
+edges AS (SELECT DISTINCT label, score AS edge FROM ranked, range(10, 100, 10) p(percent)
+          WHERE place = (percent * n + 99) // 100),
+binned AS (SELECT e.*, CASE WHEN score IS NOT NULL THEN (SELECT count(*) FROM edges x WHERE x.label = e.label AND x.edge < e.score) ELSE -1 END AS bin
+           FROM each e),
+base AS (SELECT label, bin, count(*) / sum(count(*)) OVER (PARTITION BY label) AS p FROM binned WHERE is_base GROUP BY 1, 2),
+cur AS (SELECT model_version, day, label, bin, count(*) AS n FROM binned WHERE is_cur GROUP BY 1, 2, 3, 4),
+days AS (SELECT model_version, day, label, sum(n) AS total FROM cur GROUP BY 1, 2, 3),
+bins AS (SELECT label, bin FROM base UNION SELECT label, bin FROM cur),
+shares AS (
+  SELECT d.*, greatest(coalesce(c.n, 0) / d.total, 1e-6) AS q, greatest(coalesce(b.p, 0), 1e-6) AS p, EXISTS (SELECT * FROM base) AS known
+  FROM days d JOIN bins USING (label) LEFT JOIN cur c USING (model_version, day, label, bin) LEFT JOIN base b USING (label, bin))
+SELECT model_version, day, label, CAST(total AS BIGINT) AS rows, CASE WHEN any_value(known) THEN sum((q - p) * ln(q / p)) END AS psi,
+       CASE WHEN any_value(known) THEN sum((q - p) * ln(q / p)) > 0.2 END AS alert
+FROM shares GROUP BY 1, 2, 3, total"""
