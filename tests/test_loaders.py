@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from textmod.operators import posts as po
 from textmod.sources.comments import comments_from_frames, load_comments
+from textmod.sources.comments import attach_labels
 from textmod.sources.json import read_keyed_json, read_split_manifest
 from textmod.sources.posts import posts_from_frames
 
@@ -154,3 +155,23 @@ def test_csv_reader_keeps_text_literal(spark):
         f.write("id,comment_text,toxic\n1,x,maybe\n")
     with pytest.raises(Exception):
         read_labelled_csv(spark, os.path.join(d, "bad.csv")).count()
+
+
+@pytest.mark.parametrize("content", ["", " \n", "{} {}", '{"p1": REC} {"p2": REC}', '{"p1": REC}] junk', '{"p1": REC}, {"p2": REC}',
+                                     "[]", "null", '{"p1": REC', '{"p1": REC} x'])
+def test_damaged_files_fail_even_when_rows_are_only_counted(spark, tmp_path, content):
+    """Made-up files of posts, each damaged in another way."""
+    whole = '{"annotators": [], "rationales": [], "post_tokens": []}'
+    (tmp_path / "good.json").write_text('{"p0": %s}' % whole)
+    assert read_keyed_json(spark, str(tmp_path)).count() == 1
+    (tmp_path / "bad.json").write_text(content.replace("REC", whole))
+    with pytest.raises(Exception):
+        read_keyed_json(spark, str(tmp_path)).count()
+
+
+def test_attached_labels_match_null_keys(spark):
+    texts = spark.createDataFrame([(1, None, "a"), (None, "x", "b"), (2, "y", "c"), (2, "y", "d")], "id int, part string, text string")
+    labels = spark.createDataFrame([(1, None, 0), (None, "x", 1), (2, None, 1), (2, "y", 1)], "id int, part string, toxic int")
+    joined = attach_labels(texts, labels)
+    assert joined.columns == ["id", "part", "text", "toxic"]
+    assert sorted((r.text, r.toxic) for r in joined.collect()) == [("a", 0), ("b", 1), ("c", 1), ("d", 1)]

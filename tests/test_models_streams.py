@@ -152,10 +152,10 @@ def test_campaigns_do_not_depend_on_batches(spark):
     sent = _requests(spark, rows).withColumn("text", F.lit("Buy  NOW"))
     for n, part in enumerate(["request_id <= 3", "request_id > 2"]):  # request 3 arrives twice
         sent.where(part).write.parquet(f"{land}/f{n}")
-        stream = service.read_request_stream(spark, f"{land}/*", sent.schema)
+        stream = drift.on_time(service.read_request_stream(spark, f"{land}/*", sent.schema))
         for _ in range(2):
-            service.run_campaigns(stream, f"{base}/out", f"{base}/ck")
-    found = service.latest_rows(spark, f"{base}/out/campaigns", ["window_start", "norm_text"]).collect()
+            service.run_changes(service.campaign_texts(stream), f"{base}/out", f"{base}/ck")
+    found = service.campaigns(spark, f"{base}/out").collect()
     assert [(r.norm_text, r.users, r.requests) for r in found] == [("buy now", 5, 6)]
 
 

@@ -8,6 +8,7 @@ import os
 import duckdb
 import pytest
 
+from textmod.operators import sketches
 from textmod.plans import abuse
 
 
@@ -55,3 +56,8 @@ def test_distinct_users_error(spark, data_root, scale):
     assert all(got[k] == exact[k] for k in small)
     close = sum(1 for k, n in exact.items() if abs(got[k] - n) <= 0.05 * n)
     assert close >= 0.95 * len(exact)
+
+
+def test_small_groups_are_counted_exactly(spark):
+    values = spark.range(99 * 20_000).selectExpr("id div 99 as key", "id * 7919 as value")
+    assert [r[0] for r in sketches.approx_distinct(values, ["key"], "value").select("users").distinct().collect()] == [99]

@@ -13,11 +13,11 @@ from textmod.functions.text import normalise_text
 
 
 def approx_distinct(df: DataFrame, keys: list[str], value: str, out: str = "users",
-                    lg_k: int = 14) -> DataFrame:
-    """Estimated distinct ``value`` per group by an HLL sketch (about 0.8% relative error at
-    ``lg_k`` 14); small groups are counted exactly in the sketch's list mode."""
+                    lg_k: int = 12) -> DataFrame:
+    """Distinct ``value`` per group by a theta sketch: exact up to ``2 ** lg_k`` values, and estimated beyond
+    (at ``lg_k`` 12 within 3.1% in 95% of all groups)."""
     return df.groupBy(*keys).agg(
-        F.round(F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k))).cast("bigint").alias(out))
+        F.round(F.theta_sketch_estimate(F.theta_sketch_agg(value, lg_k))).cast("bigint").alias(out))
 
 
 def approx_quantiles(df: DataFrame, keys: list[str], value: str,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmod.operators import curate, scoring
-from textmod.session import new_work_dir
+from textmod.session import new_work_dir, stored
 from textmod.sources import sinks
 from textmod.tables import read_table
 
@@ -47,7 +47,7 @@ def auto_label_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_auto_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean training set.  Writes the CSV export (text, labels, hate_score, confidence)
     and the cleaning counts beside it; returns the cleaned rows with their keys."""
-    labelled = auto_labelled_frame(spark, data_dir)
+    labelled = stored(auto_labelled_frame(spark, data_dir), "auto-labelled")  # read for the rows and for the report
     cleaned = curate.clean_labelled(labelled).select(
         "source", "id", "text", "labels", "hate_score", "confidence")
     path = new_work_dir(spark, "clean-auto-labelled")

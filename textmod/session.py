@@ -1,8 +1,7 @@
 """Session helpers: a configured local session for tests and tools, and a shared work folder.
 
 Jobs that must persist intermediate tables (sinks, lineage cuts, streaming checkpoints) write
-below the folder named by ``spark.checkpoint.dir``.  Where that is unset they write below the
-session's warehouse folder, which driver and executors share too.
+below the folder named by ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -37,11 +36,13 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables: ``spark.checkpoint.dir`` (or the
-    context's checkpoint directory), else a folder below ``spark.sql.warehouse.dir``."""
+    context's checkpoint directory).  A local session without one uses a folder below its warehouse; on a
+    cluster, whose machines may not share that, the setting is required."""
     root = spark.conf.get(_CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {_CHECKPOINT_CONF} to a folder that the driver and all executors share")
         root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
-        spark.conf.set(_CHECKPOINT_CONF, root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -60,6 +61,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def empty_files(spark: SparkSession, path: str) -> list[str]:
+    """The files without content below a folder, file or glob; hidden ones don't count."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.expanduser(path))
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    for root in fs.globStatus(target) or []:
+        files = fs.listFiles(root.getPath(), True)
+        while files.hasNext():
+            file = files.next()
+            if file.getLen() == 0 and not file.getPath().getName().startswith(("_", ".")):
+                found.append(file.getPath().toString())
+    return found
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as a Parquet table in the shared work folder and read back.
 

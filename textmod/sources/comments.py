@@ -34,11 +34,13 @@ def _check_split(split: str | None) -> None:
 
 
 def attach_labels(texts: DataFrame, labels: DataFrame, on: list[str] | None = None) -> DataFrame:
-    """Inner equi-join on the shared columns (or ``on``); repeated keys multiply."""
+    """Inner equi-join on the shared columns (or ``on``); repeated keys multiply and null keys match."""
     keys = on or [c for c in texts.columns if c in labels.columns]
     if not keys:
         raise ValueError("texts and labels share no column to join on")
-    return texts.join(labels, keys, "inner")
+    right = labels.withColumnsRenamed({k: f"_label_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_label_{k}")) for k in keys]
+    return texts.join(right, same, "inner").drop(*[f"_label_{k}" for k in keys])
 
 
 def _checked_flags(df: DataFrame) -> DataFrame:

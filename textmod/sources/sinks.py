@@ -46,11 +46,12 @@ def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """A Parquet table, optionally partitioned into ``column=value`` folders."""
-    w = df.write.mode("errorifexists")
+    """A Parquet table, optionally partitioned into ``column=value`` folders.  Their rows are brought together first, so
+    that a small folder gets one file; Spark splits those of a large one."""
     if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+        df.hint("rebalance", *partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("errorifexists").parquet(path)
 
 
 def write_quarantine(df: DataFrame, path: str) -> None:
