@@ -6,11 +6,13 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from textmod.operators import posts as po
-from textmod.sources.comments import comments_from_frames, load_comments
-from textmod.sources.comments import attach_labels
-from textmod.sources.json import read_keyed_json, read_split_manifest
+from textmod.plans.annotation import LABELLED_TASK
+from textmod.sources.comments import attach_labels, comments_from_frames, load_comments
+from textmod.sources.conform import class_code, conform
+from textmod.sources.json import read_json_arrays, read_keyed_json, read_split_manifest
 from textmod.sources.posts import posts_from_frames
 
 FLAGS = "toxic int, severe_toxic int, obscene int, threat int, insult int, identity_hate int"
@@ -175,3 +177,31 @@ def test_attached_labels_match_null_keys(spark):
     joined = attach_labels(texts, labels)
     assert joined.columns == ["id", "part", "text", "toxic"]
     assert sorted((r.text, r.toxic) for r in joined.collect()) == [("a", 0), ("b", 1), ("c", 1), ("d", 1)]
+
+
+GOOD_TASK = {"id": 1, "text": "three words here", "annotations": [
+    {"id": 5, "annotator_id": 1, "labels": ["toxic"], "confidence": 2, "created_at": "2026-01-01T00:00:00.000Z"}]}
+
+
+@pytest.mark.parametrize("change", [{"text": 5}, {"text": None}, {"id": "1"}, {"annotations": [{"id": 5}]}, {"annotations": ["x"]},
+                                    {"annotations": [GOOD_TASK["annotations"][0] | {"labels": "toxic"}]}, "missing", "object", "two"])
+def test_labelled_tasks_must_keep_their_schema(spark, tmp_path, change):
+    """Made-up exports; only the one with a null text is right."""
+    task = {k: v for k, v in GOOD_TASK.items() if k != "text"} if change == "missing" else GOOD_TASK | (change if isinstance(change, dict) else {})
+    text = json.dumps(task if change == "object" else [task])
+    (tmp_path / "tasks.json").write_text(text * 2 if change == "two" else text)
+    if change == {"text": None}:
+        assert read_json_arrays(spark, str(tmp_path), LABELLED_TASK).first()["annotations"][0]["labels"] == ["toxic"]
+    else:
+        with pytest.raises(Exception):
+            read_json_arrays(spark, str(tmp_path), LABELLED_TASK).count()
+
+
+def test_conform_checks_nested_values_even_when_rows_are_only_counted(spark):
+    schema = StructType([StructField("id", LongType(), False), StructField("votes", ArrayType(StructType([class_code("label", ["a", "b"])])))])
+    rows = spark.createDataFrame([("1", [(0,), (1,), (None,)], "x"), ("2", None, "x")], "id string, votes array<struct<label:bigint>>, other string")
+    assert conform(rows, schema).schema["votes"].dataType.elementType["label"].dataType == IntegerType()
+    assert [tuple(r) for r in conform(rows, schema).collect()] == [(1, [(0,), (1,), (None,)]), (2, None)]
+    for bad in [("3", [(0,), (2,)], "x"), ("3", [(-1,)], "x"), (None, None, "x"), ("x", None, "x")]:
+        with pytest.raises(Exception):
+            conform(spark.createDataFrame([bad], rows.schema), schema).count()

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from textmod.operators import annotations as ann
-from textmod.session import new_work_dir
+from textmod.operators import curate
+from textmod.session import new_work_dir, stored
 from textmod.sources import sinks
+from textmod.sources.json import read_json_arrays
 from textmod.tables import read_table
 
 
@@ -51,6 +54,30 @@ def annotator_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     return ann.annotator_workload(_annotations(spark, data_dir))
 
 
+SUBMISSION = StructType([StructField("id", LongType()), StructField("annotator_id", LongType()), StructField("labels", ArrayType(StringType())),
+                         StructField("confidence", IntegerType()), StructField("created_at", TimestampType())])
+LABELLED_TASK = StructType([StructField("id", LongType()), StructField("text", StringType()), StructField("annotations", ArrayType(SUBMISSION))])
+
+
+def publish_human_labels(spark: SparkSession, export: str) -> DataFrame:
+    """A clean labelled dataset from the labelling tool's JSON files below ``export``.
+
+    A task keeps the labels that most of its valid submissions tick.  Tasks without such labels, later tasks with the same
+    text and texts under three words go.  The dataset is written as CSV (text, labels, confidence) and invalid submissions as a
+    quarantine table with their errors."""
+    tasks = read_json_arrays(spark, export, LABELLED_TASK)
+    each = tasks.select(F.col("id").alias("task_id"), "text", F.explode("annotations").alias("s")).select(
+        "task_id", "text", F.col("s.id").alias("annotation_id"), "s.annotator_id", "s.labels", "s.confidence", "s.created_at")
+    path = new_work_dir(spark, "human-labels")
+    submissions = stored(each, "submissions")
+    sinks.write_quarantine(ann.validate_annotations(submissions).where(~F.col("valid")), f"{path}/quarantine")
+    agreed = ann.task_consensus(submissions).where(F.size("labels") > 0).withColumnRenamed("mean_confidence", "confidence")
+    sinks.write_table(curate.clean_labelled(agreed, order_by=["task_id"]), f"{path}/rows")
+    rows = spark.read.parquet(f"{path}/rows").select("task_id", "text", "labels", "confidence", "annotators")
+    sinks.write_clean_csv(rows, f"{path}/csv", ["text", "labels", "confidence"])
+    return rows
+
+
 # --- Independent SQL statements (DuckDB dialect) ---------------------------------------------
 
 _TAX = ("['toxic', 'hate_speech', 'harassment', 'misinformation', 'spam', 'self_harm', "

@@ -11,13 +11,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from textmod.functions.labels import COMMENT_FLAGS
 from textmod.session import path_exists
+from textmod.sources.conform import class_code, conform
 from textmod.sources.validate import require
 
 SPLITS = ("train", "test")
-COMMENT_COLUMNS = ["split", "id", "comment_text", *COMMENT_FLAGS]
+COMMENTS = StructType([StructField("split", StringType(), False), StructField("id", StringType()), StructField("comment_text", StringType()),
+                       *[class_code(f, ["false", "true"]) for f in COMMENT_FLAGS]])
+COMMENT_COLUMNS = COMMENTS.names
 # Dataset card values of the comment dataset.
 COMMENTS_CARD = {
     "name": "labelled_comments",
@@ -44,10 +48,8 @@ def attach_labels(texts: DataFrame, labels: DataFrame, on: list[str] | None = No
 
 
 def _checked_flags(df: DataFrame) -> DataFrame:
-    ok = F.lit(True)
-    for f in COMMENT_FLAGS:
-        ok = ok & F.col(f).isin(-1, 0, 1)
-    return require(df, ok, F.concat(F.lit("flag outside -1, 0, 1 or null for id "), F.col("id")))
+    """Flags as given are never null; ``conform`` checks the classes they stand for."""
+    return require(df, F.forall(F.array(*COMMENT_FLAGS), lambda f: f.isNotNull()), F.concat(F.lit("null flag for id "), F.col("id")))
 
 
 def mask_missing_labels(df: DataFrame, cols: list[str] = COMMENT_FLAGS, sentinel: int = -1) -> DataFrame:
@@ -83,7 +85,7 @@ def comments_from_frames(train: DataFrame | None, test_texts: DataFrame | None,
         rows = df.groupBy("split", "id").agg(F.count(F.lit(1)).alias("_n"),
                                              F.first(F.struct("comment_text", *COMMENT_FLAGS)).alias("_row"))
         df = require(rows, F.col("_n") == 1, F.concat(F.lit("repeated id in split: "), F.col("id"))).select("split", "id", "_row.*")
-    return mask_missing_labels(df).select(*COMMENT_COLUMNS)
+    return conform(mask_missing_labels(df), COMMENTS)
 
 
 def load_comments(spark: SparkSession, data_dir: str, split: str | None = None, fmt: str = "parquet",

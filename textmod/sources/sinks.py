@@ -31,10 +31,10 @@ def read_auto_labelled(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(AUTO_LABELLED_SCHEMA).json(path)
 
 
-def write_clean_csv(df: DataFrame, path: str) -> None:
-    """The clean training set as CSV with a header: text, labels, hate_score, confidence.
+def write_clean_csv(df: DataFrame, path: str, columns: list[str] = CLEAN_CSV_COLUMNS) -> None:
+    """The clean training set as CSV with a header: text, labels, hate_score, confidence, or other ``columns``.
     Quotes are doubled, texts are not trimmed, and multi-line texts are quoted."""
-    (df.select(*CLEAN_CSV_COLUMNS).write.mode("errorifexists")
+    (df.select(*columns).write.mode("errorifexists")
      .option("header", True).option("escape", '"').option("quote", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
