@@ -6,7 +6,7 @@ from textmod.llm import decontamination
 
 
 def plain_pairs(docs, items):
-    """(doc, item) where at least 11 of 13 aligned words are equal."""
+    """(doc, item) where at least 11 of 13 aligned words are equal, or all of an item of 5 to 10 words."""
     found = set()
     for d, text in docs:
         a = (text or "").lower().split()
@@ -14,7 +14,7 @@ def plain_pairs(docs, items):
             b = (item or "").lower().split()
             for shift in range(-len(b), len(a)):
                 same = [0 <= shift + k < len(a) and a[shift + k] == w for k, w in enumerate(b)]
-                if any(sum(same[k:k + 13]) >= 11 for k in range(len(b))):
+                if any(sum(same[k:k + 13]) >= 11 for k in range(len(b))) or 5 <= len(b) <= 10 and all(same):
                     found.add((d, i))
                     break
     return found
@@ -24,7 +24,7 @@ def test_changed_passages_against_all_places(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "BLOCK_HASHES", 150)  # several blocks
     rng = random.Random(8)
     words = [f"w{i}" for i in range(40)]
-    items = [(i, " ".join(rng.choices(words, k=rng.choice([5, 10, 11, 12, 13, 20, 30])))) for i in range(30)]
+    items = [(i, " ".join(rng.choices(words, k=rng.choice([4, 5, 8, 10, 11, 12, 13, 20, 30])))) for i in range(30)]
     items += [(100, None), (101, ""), (None, items[3][1])]
     docs = []
     for d in range(150):

@@ -39,5 +39,18 @@ def test_changed_notices(spark):
     assert {r.doc_id: r.labels for r in found} == {1: "bsd", 2: "bsd", 3: "", 4: "gpl-3", 5: "gpl-2"}
 
 
+def test_file_headers_and_licence_texts(spark):
+    """Usual headers; and a made-up licence given as a table, found with a few of its words changed."""
+    header = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} License as published by "
+              "the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+    own = " ".join(f"clause{i} says word{i % 7}" for i in range(60))
+    texts = [header.format("General Public", "3"), header.format("General Public", "2"), header.format("Lesser General Public", "2.1"),
+             header.format("Affero General Public", "3"), "before " + own.replace("clause30", "changed") + " after", own[:300]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    licences_table = spark.createDataFrame([("house", own), ("house", own), ("none", None), ("short", "two words")], "label string, text string")
+    found = {r.doc_id: r.labels for r in licences.scan_licences(docs, licences=licences_table).collect()}
+    assert found == {0: "gpl-3", 1: "gpl-2", 2: "lgpl-2.1", 3: "agpl-3", 4: "house", 5: ""}
+
+
 def test_empty_table(spark):
     assert licences.scan_licences(spark.createDataFrame([], "doc_id long, text string")).count() == 0

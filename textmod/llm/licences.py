@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textmod.llm.words import text_key, window_hash, word_places, words_of
+from textmod.operators.joins import broadcast_if_small
 from textmod.session import stored
 from textmod.tables import read_table
 
@@ -30,6 +31,11 @@ NOTICES = [
     ("apache-2", "you may not use this file except in compliance with the license you may obtain a copy of the license at"),
     ("gpl-2", "gnu general public license version 2"),
     ("gpl-3", "gnu general public license version 3"),
+    *[(label, f"gnu {name} license as published by the free software foundation {version}") for label, name, version in [
+        ("gpl-2", "general public", "either version 2"), ("gpl-2", "general public", "version 2"),
+        ("gpl-3", "general public", "either version 3"), ("gpl-3", "general public", "version 3"),
+        ("lgpl-2.1", "lesser general public", "either version 2 1"), ("lgpl-3", "lesser general public", "either version 3"),
+        ("agpl-3", "affero general public", "either version 3")]],
     ("lgpl-3", "gnu lesser general public license version 3"),
     ("agpl-3", "gnu affero general public license version 3"),
     ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
@@ -43,15 +49,18 @@ NOTICES = [
 ]
 GRAM = 3
 #: Notices of at least this many three-grams may lack a fifth of them; shorter ones must be whole.
-LONG_NOTICE = 12
+LONG_NOTICE = 15
 NEIGHBOURS = 2
 
 
-def _notice_grams(spark: SparkSession) -> DataFrame:
-    """A row per three-gram of the fixed lists above: a few hundred."""
-    rows = [(n, label, phrase in PHRASES, text.split())
+def _notice_grams(spark: SparkSession, more: DataFrame | None) -> DataFrame:
+    """A row per three-gram of the fixed lists above (a few hundred) and of the texts in ``more``."""
+    rows = [(str(n), label, phrase in PHRASES, text.split())
             for n, phrase in enumerate(PHRASES + NOTICES) for label, text in [phrase]]
-    notices = spark.createDataFrame(rows, "notice int, label string, is_phrase boolean, notice_words array<string>")
+    notices = spark.createDataFrame(rows, "notice string, label string, is_phrase boolean, notice_words array<string>")
+    if more is not None:
+        notices = notices.unionByName(more.select(text_key(F.concat_ws(" ", "label", "text")).alias("notice"), "label", F.lit(False).alias("is_phrase"),
+                                                  words_of(F.col("text")).alias("notice_words")).where(F.size("notice_words") >= GRAM).distinct())
     return (word_places(notices, GRAM, "notice_words")
             .select("notice", "label", "is_phrase", F.col("at").alias("notice_at"),
                     window_hash(range(GRAM), "notice_words").alias("window"),
@@ -59,14 +68,16 @@ def _notice_grams(spark: SparkSession) -> DataFrame:
                     *[F.get("notice_words", F.col("at") + i).alias(f"w{i}") for i in range(GRAM)]))
 
 
-def licence_spans(docs: DataFrame, text: str = "text") -> DataFrame:
+def licence_spans(docs: DataFrame, text: str = "text", licences: DataFrame | None = None) -> DataFrame:
     """Where licences stand: ``text_key, label, is_phrase, first_word, words, score``, one row per
     place and distinct text.  ``score`` is the share of the phrase or notice that is there; spans of
-    notices that have too little of it are left out."""
+    notices that have too little of it are left out.  ``licences`` (``label, text``) adds notices, such as whole licence texts."""
     texts = docs.select(text_key(F.col(text)).alias("text_key"), words_of(F.col(text)).alias("words"))
+    grams = _notice_grams(docs.sparkSession, licences)
+    grams = F.broadcast(grams) if licences is None else broadcast_if_small(stored(grams, "licence-grams"))
     same_words = [F.get("words", F.col("at") + i) == F.col(f"w{i}") for i in range(GRAM)]
     votes = (word_places(texts, GRAM).withColumn("window", window_hash(range(GRAM)))
-             .join(F.broadcast(_notice_grams(docs.sparkSession)), "window")  # a fixed list
+             .join(grams, "window")
              .where(same_words[0] & same_words[1] & same_words[2])
              .select("text_key", "notice", "label", "is_phrase", "grams", "notice_at",
                      (F.col("at") - F.col("notice_at")).alias("diagonal")).distinct())
@@ -93,19 +104,20 @@ def licence_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     return phrases.union(notices)
 
 
-def scan_licences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def scan_licences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", licences: DataFrame | None = None) -> DataFrame:
     """Per row of ``docs``: ``doc_id, n_words, n_base, first_word, last_word, base_labels, labels,
     score``.
 
     ``n_base`` counts the places of the phrases, ``first_word`` and ``last_word`` are their smallest
     and largest start (null without one).  ``base_labels`` names their licences, ``labels`` those of
     the notices too, sorted and comma-joined.  ``score`` is the best share of a phrase or notice found,
-    0 if none.  Null texts count as empty; repeated rows and rows without an id get their own row."""
+    0 if none.  ``licences`` (``label, text``) adds licence texts to look for.  Null texts count as empty; repeated rows and rows
+    without an id get their own row, and an empty table gives an empty result."""
     def joined(labels):
         return F.array_join(F.array_sort(F.collect_set(labels)), ",")
 
     phrase = F.col("is_phrase")
-    found = stored(licence_spans(docs, text).groupBy("text_key").agg(
+    found = stored(licence_spans(docs, text, licences).groupBy("text_key").agg(
         F.count(F.when(phrase, 1)).alias("n_base"),
         F.min(F.when(phrase, F.col("first_word"))).cast("long").alias("first_word"),
         F.max(F.when(phrase, F.col("first_word"))).cast("long").alias("last_word"),

@@ -49,6 +49,8 @@ AROUND = 2048
 NOVELTY = 0.8
 #: Zstandard codes up to so many new characters as they are; more of them it shortens even when they are random.
 PLAIN = 63
+#: Changes of case per character from which a string without digits is judged.
+CASE_CHANGES = 0.35
 #: Common identifiers and words of configuration files.
 IDENTIFIERS = (b"username password passwd secret token access_token refresh_token api_key apikey private_key public_key "
                b"client_id client_secret authorization authentication bearer credentials environment configuration "
@@ -73,6 +75,12 @@ def _is_novel(text: str, start: int, end: int) -> bool:
     return any(novelty(text[max(0, a - AROUND):a], text[a:b], text[b:b + AROUND]) >= NOVELTY for a, b in pairwise(cuts))
 
 
+def _may_be_random(candidate: str) -> bool:
+    """Whether the string has digits, or changes between capitals and small letters far more often than joined words do."""
+    changes = sum(a.islower() != b.islower() for a, b in pairwise(candidate))
+    return bool(re.search("[0-9]", candidate)) or changes >= CASE_CHANGES * len(candidate)
+
+
 def _next_part(text: str, start: int, end: int) -> tuple[int, int] | None:
     """The string that closely follows the one at ``start:end`` and may belong to the same secret."""
     wrapped = end - start >= WRAPPED
@@ -95,7 +103,7 @@ def _novel(text: str, taken: list[tuple[int, int]]) -> list[tuple[int, int, str]
             match = _CANDIDATE.match(text, begin.start())
             start, end = match.span()
             end_of_last = end
-            if not is_taken(start, end) and not (re.search("[0-9]", match[0]) and _is_novel(text, start, end)):
+            if not is_taken(start, end) and not (_may_be_random(match[0]) and _is_novel(text, start, end)):
                 continue
             part = start, end
             while part:
@@ -132,7 +140,7 @@ def scan_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
     ``spans`` lists ``kind:start:end`` of all secrets, comma-joined; ``base_sha256`` is the hash of
     that list without the novel ones.  Null texts count as empty; repeated rows and rows without an
-    id get their own row."""
+    id get their own row, and an empty table gives an empty result."""
     @F.pandas_udf("n_assign long, n_access long, n_hex long, base_sha256 string, spans string")
     def scan(texts: pd.Series) -> pd.DataFrame:
         rows = []
