@@ -14,6 +14,7 @@ from textmod.ml.splits import assign_splits
 from textmod.operators import annotations as ann
 from textmod.operators import curate, drift, evaluation, experiments, scoring, similarity, sketches
 from textmod.operators import requests as rq
+from textmod.operators.profile import profile_texts
 from textmod.operators.ranking import rank_within
 
 
@@ -300,3 +301,16 @@ def test_long_label_map(spark):
     table = spark.range(20_000).selectExpr("'posts' source", "concat('class', id) source_label", "'spam' label").union(
         spark.createDataFrame([("posts", "normal", "clean"), ("tweets", "normal", "spam")], "source string, source_label string, label string"))
     assert read_mapping(table, "posts", ["normal", "offensive"]) == {"normal": ["clean"]}
+
+
+def test_profile_totals_equal_separate_profiles(spark):
+    """Made-up texts, some of them in several groups."""
+    rows = [(a, b, t, p) for i, (a, b) in enumerate([("x", 1), ("x", 2), ("y", 1), (None, 2)]) for t, p in
+            [("one", 1), ("one two", 0), ("", None), (None, 1), (f"only here {i}", 0)]] * 2
+    df = spark.createDataFrame(rows, "a string, b int, text string, positive int")
+    found = profile_texts(df, ("a", "b"), totals=True).collect()
+    figures = profile_texts(df, ("a",)).columns[1:]
+    for summed, by in [(0, ("a", "b")), (1, ("a",)), (2, ())]:
+        want = profile_texts(df.withColumn("all", F.lit(1)), by or ("all",)).collect()
+        got = [r for r in found if r.summed == summed]
+        assert sorted(repr([r[c] for c in (*by, *figures)]) for r in got) == sorted(repr([r[c] for c in (*by, *figures)]) for r in want)

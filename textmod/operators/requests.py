@@ -78,6 +78,21 @@ def decide_requests(requests: DataFrame, model_scores: DataFrame, version: str =
     return decide(joined, "scores", review, block).withColumn("_scored", F.coalesce("_scored", F.lit(False)))
 
 
+def service_levels(requests: DataFrame, model_scores: DataFrame, keys: list[str], version: str = PRODUCTION_VERSION) -> DataFrame:
+    """Per combination of ``keys`` (columns of the canonical requests, or ``month``), and per each of them, and overall: distinct
+    requests, those that ``version`` scored, and how long scoring took after their arrival, in whole milliseconds.
+
+    Keys that a row sums over are null.  Times are whole milliseconds, so a percentile's buffer holds one count per different
+    one, however many requests a total covers."""
+    scored = model_scores.where(F.col("model_version") == version).groupBy("request_id").agg(F.min("scored_at").alias("scored_at"))
+    waited = F.floor((F.unix_micros("scored_at") - F.unix_micros("first_ingest_ts")) / 1000).cast("bigint")
+    rows = (canonical_requests(requests).join(scored, "request_id", "left")
+            .withColumns({"month": F.trunc(utc_day("event_ts"), "month"), "ms": waited}).select(*keys, "ms"))
+    percentiles = [F.expr(f"percentile_disc({p / 100}) within group (order by ms)").cast("bigint").alias(f"p{p}_ms") for p in (50, 95, 99)]
+    counts = rows.cube(*keys).agg(F.count(F.lit(1)).alias("requests"), F.count("ms").alias("scored"), *percentiles)
+    return counts.select(*keys, "requests", "scored", (F.col("scored") / F.col("requests")).alias("scored_share"), "p50_ms", "p95_ms", "p99_ms")
+
+
 DECISION_COLUMNS = ["request_id", "client_id", "user_id", "event_ts", "verdict", "top_score", "labels"]
 
 

@@ -107,6 +107,11 @@ def client_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
         *rq.verdict_counts(d))
 
 
+def service_level_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and client, with totals: how many requests the production model scored, and how fast."""
+    return rq.service_levels(*_inputs(spark, data_dir), ["month", "client_id"]).where("requests > 0")
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event day: requests, those first ingested over an hour late, and the worst delay."""
     c = rq.canonical_requests(read_table(spark, data_dir, "requests"))
@@ -226,3 +231,21 @@ SELECT text, count(*), min(event_ts) FROM canon
 WHERE text IS NOT NULL AND text NOT IN (SELECT text FROM cached)
 GROUP BY text"""
 
+
+
+SERVICE_LEVELS_SQL = f"""
+WITH r AS (
+  SELECT request_id, arg_min(client_id, ingest_ts) AS client_id, CAST(date_trunc('month', min(event_ts)) AS DATE) AS month, min(ingest_ts) AS arrival
+  FROM requests GROUP BY request_id),
+waited AS (
+  SELECT r.*, CAST(floor((epoch_us(s.scored_at) - epoch_us(r.arrival)) / 1000) AS BIGINT) AS ms
+  FROM r LEFT JOIN (SELECT request_id, min(scored_at) AS scored_at FROM model_scores WHERE model_version = '{rq.PRODUCTION_VERSION}' GROUP BY 1) s
+  USING (request_id)),
+levels AS (
+  SELECT month, client_id, ms, 0 AS level FROM waited UNION ALL SELECT month, NULL, ms, 1 FROM waited
+  UNION ALL SELECT NULL, client_id, ms, 2 FROM waited UNION ALL SELECT NULL, NULL, ms, 3 FROM waited),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY level, month, client_id ORDER BY ms NULLS LAST) AS place,
+                  count(ms) OVER (PARTITION BY level, month, client_id) AS scored FROM levels)
+SELECT month, client_id, count(*) AS requests, any_value(scored) AS scored, any_value(scored) / count(*) AS scored_share,
+       {", ".join(f"min(ms) FILTER (WHERE place * 100 >= scored * {p}) AS p{p}_ms" for p in (50, 95, 99))}
+FROM ranked GROUP BY level, month, client_id"""
