@@ -95,18 +95,20 @@ def _nearest(queries: pd.DataFrame, vectors: pd.DataFrame, k: int) -> pd.DataFra
     if queries.empty or vectors.empty:
         return pd.DataFrame({"query": [], "vector": [], "score": []})
     q, v = (np.array(x["embedding"].tolist(), dtype=np.float64) for x in (queries, vectors))
-    ids, most, parts = vectors["vector"].to_numpy(), min(k, len(v)) - 1, []
+    ids, most, near, scores = vectors["vector"].to_numpy(), min(k, len(v)) - 1, [], []
     # The quick form of the distances is a little off; all that may be as near as the k-th are measured exactly.
     margin = 1e-9 * ((q ** 2).sum(axis=1) + (v ** 2).sum(axis=1).max())
     for at in range(0, len(q), 256):
         rough = _squared_distances(q[at:at + 256], v)
         limits = np.partition(rough, most, axis=1)[:, most] + margin[at:at + 256]
-        for query, row, distances, limit in zip(queries["query"].iloc[at:at + 256], q[at:at + 256], rough, limits):
-            near = np.flatnonzero(distances <= limit)
-            exact = np.sqrt(((v[near] - row) ** 2).sum(axis=1))
-            order = np.lexsort((ids[near], exact))[:k]
-            parts.append(pd.DataFrame({"query": query, "vector": ids[near][order], "score": exact[order]}))
-    return pd.concat(parts)
+        for row, within in zip(q[at:at + 256], rough <= limits[:, None]):
+            chosen = np.flatnonzero(within)
+            exact = np.sqrt(((v[chosen] - row) ** 2).sum(axis=1))
+            order = np.lexsort((ids[chosen], exact))[:k]
+            near.append(ids[chosen[order]])
+            scores.append(exact[order])
+    return pd.DataFrame({"query": np.repeat(queries["query"].to_numpy(), [len(n) for n in near]), "vector": np.concatenate(near),
+                         "score": np.concatenate(scores)})
 
 
 _FOUND = "query long, vector long, score double"
