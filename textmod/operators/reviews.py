@@ -9,6 +9,8 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from textmod.functions.text import normalise_text
+
 DECISIVE = ["approve", "remove"]
 
 
@@ -51,3 +53,20 @@ def fit_calibration(decided: DataFrame) -> IsotonicRegressionModel | None:
         return None
     return IsotonicRegression(featuresCol="top_score", labelCol="removed", weightCol="n",
                               predictionCol="removal_probability").fit(points)
+
+
+def reviewed_examples(decided: DataFrame, held_out: DataFrame, min_words: int = 3) -> DataFrame:
+    """One training example per different text that people decided on: ``text, harmful, removed, approved, model_errors``.
+
+    ``decided`` has a row per request: ``request_id, text, verdict, decision``.  Texts that differ in case or white
+    space only are the same.  Those that people removed as often as they approved them, shorter than
+    ``min_words``, or in the texts ``held_out`` for evaluation give no example."""
+    removed, approved = F.col("decision") == "remove", F.col("decision") == "approve"
+    wrong = (approved & (F.col("verdict") == "BLOCK")) | (removed & (F.col("verdict") == "ALLOW"))
+    groups = (decided.withColumn("norm_text", normalise_text("text")).where("norm_text is not null").groupBy("norm_text")
+              .agg(F.min_by("text", "request_id").alias("text"), F.count_if(removed).alias("removed"),
+                   F.count_if(approved).alias("approved"), F.count_if(wrong).alias("model_errors"))
+              .where((F.col("removed") != F.col("approved")) & (F.size(F.split("norm_text", " ")) >= min_words)))
+    known = held_out.select(normalise_text("text").alias("norm_text"))
+    return groups.join(known, "norm_text", "left_anti").select(
+        "text", (F.col("removed") > F.col("approved")).alias("harmful"), "removed", "approved", "model_errors")

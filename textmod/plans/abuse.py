@@ -18,6 +18,14 @@ def copy_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     return abuse.copy_campaigns(read_table(spark, data_dir, "requests"), k=5)
 
 
+def coordinated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of users who took part in at least two common copy campaigns, among all requests and chat requests."""
+    rows = [read_table(spark, data_dir, t).select("request_id", F.struct("ingest_ts", "user_id", "event_ts", "text").alias("r"))
+            for t in ("requests", "chat_requests")]
+    once = rows[0].union(rows[1]).groupBy("request_id").agg(F.min("r").alias("r")).select("request_id", "r.*")
+    return abuse.coordinated_accounts(abuse.campaign_members(once, k=5), m=2)
+
+
 def repeat_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users with three blocked requests within seven days, and when they first got there."""
     return abuse.repeat_offenders(decisions_frame(spark, data_dir))
@@ -77,6 +85,17 @@ SELECT time_bucket(INTERVAL 1 HOUR, event_ts) AS window_start, {_NORM} AS norm_t
 FROM requests WHERE {_NORM} IS NOT NULL
 GROUP BY 1, 2 HAVING count(DISTINCT user_id) >= 5"""
 
+COORDINATED_ACCOUNTS_SQL = f"""
+WITH RECURSIVE once AS (
+  SELECT request_id, unnest(min(struct_pack(ingest_ts, user_id, event_ts, text))) FROM (
+    SELECT * FROM requests UNION ALL BY NAME SELECT * FROM chat_requests) GROUP BY request_id),
+sent AS (SELECT time_bucket(INTERVAL 1 HOUR, event_ts) AS w, {_NORM} AS t, user_id FROM once WHERE {_NORM} IS NOT NULL),
+found AS (SELECT w, t FROM sent GROUP BY 1, 2 HAVING count(DISTINCT user_id) >= 5),
+member AS (SELECT DISTINCT user_id AS u, t FROM sent JOIN found USING (w, t)),
+link AS (SELECT a.u AS a, b.u AS b FROM member a JOIN member b ON a.t = b.t AND a.u <> b.u GROUP BY 1, 2 HAVING count(*) >= 2),
+reach AS (SELECT a, b FROM link UNION SELECT r.a, l.b FROM reach r JOIN link l ON r.b = l.a)
+SELECT a, CAST(min(b) AS VARCHAR), (SELECT count(*) FROM member WHERE u = a) FROM reach GROUP BY a"""
+
 FLAGGED_USERS_SQL = """
 SELECT user_id, CAST(event_ts AS DATE) AS day, count(DISTINCT request_id) AS n
 FROM requests GROUP BY 1, 2 HAVING count(DISTINCT request_id) > 4"""

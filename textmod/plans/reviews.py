@@ -7,10 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmod.functions.labels import HARMFUL
+from textmod.ml.splits import assign_splits
 from textmod.operators import requests as rq
 from textmod.operators import reviews
+from textmod.plans.abuse import _NORM
+from textmod.plans.models import SPLIT_ASSIGNMENT_SQL
 from textmod.plans.moderation import _decisions_cte, decisions_frame
 from textmod.session import new_work_dir
+from textmod.sources import sinks
 from textmod.tables import read_table
 
 
@@ -68,6 +72,19 @@ def calibrate_scores(spark: SparkSession, data_dir: str, model_path: str | None
     return known.unionByName(scored.where("top_score is null"), allowMissingColumns=True)
 
 
+def build_retraining_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New training examples from reviewers' decisions, written as a table; texts of the evaluation data are left out."""
+    decisions = reviews.last_decisions(read_table(spark, data_dir, "reviewer_actions"), "request_id")
+    first = (read_table(spark, data_dir, "requests").groupBy("request_id")
+             .agg(F.min(F.struct("ingest_ts", "text")).alias("r")).select("request_id", "r.text"))
+    decided = decisions_frame(spark, data_dir).select("request_id", "verdict").join(decisions, "request_id").join(first, "request_id")
+    train = assign_splits(read_table(spark, data_dir, "train_comments"), "comment_text").where("split != 'train'")
+    held_out = train.select("comment_text").union(read_table(spark, data_dir, "test_comments").select("comment_text")).toDF("text")
+    path = new_work_dir(spark, "retraining-set")
+    sinks.write_table(reviews.reviewed_examples(decided, held_out), path)
+    return spark.read.parquet(path)
+
+
 # --- Independent SQL statements (DuckDB dialect) ---------------------------------------------
 
 REVIEW_WAITS_SQL = "WITH" + _decisions_cte() + """,
@@ -104,3 +121,17 @@ l AS (SELECT e.request_id, arg_min(e.k, list_position(""" + "['" + "', '".join(H
 SELECT coalesce(label, 'unscored'), count(*), CAST(sum(a + r) AS BIGINT),
        CASE WHEN sum(a) > 0 AND sum(r) > 0 THEN 1 - (sum(a + r) - 1) * sum(a * r / (a + r - 1)) / (sum(a) * sum(r)) END
 FROM c JOIN dec USING (request_id) LEFT JOIN l USING (request_id) GROUP BY 1"""
+
+RETRAINING_SET_SQL = "WITH" + _decisions_cte() + "," + _DECIDED + f""",
+s AS ({SPLIT_ASSIGNMENT_SQL}),
+held AS (SELECT {_NORM} AS t FROM (SELECT comment_text AS text FROM test_comments UNION ALL
+                                   SELECT comment_text FROM train_comments JOIN s USING (id) WHERE split <> 'train')),
+f AS (SELECT request_id, arg_min(struct_pack(text), ingest_ts).text AS text FROM requests GROUP BY 1),
+r AS (SELECT {_NORM} AS t, text, request_id, verdict, decision
+      FROM f JOIN h USING (request_id) JOIN (SELECT request_id, verdict FROM dec) USING (request_id)),
+g AS (SELECT t, arg_min(text, request_id) AS text, count(*) FILTER (WHERE decision = 'remove') AS removed,
+             count(*) FILTER (WHERE decision = 'approve') AS approved,
+             count(*) FILTER (WHERE (verdict, decision) IN (('BLOCK', 'approve'), ('ALLOW', 'remove'))) AS errors
+      FROM r WHERE t IS NOT NULL GROUP BY t)
+SELECT text, removed > approved, removed, approved, errors FROM g
+WHERE removed <> approved AND len(string_split(t, ' ')) >= 3 AND t NOT IN (SELECT t FROM held WHERE t IS NOT NULL)"""
