@@ -56,6 +56,18 @@ def test_classifier_save_load_and_shap_additivity(spark):
 
 
 
+def test_classifier_learns_from_a_bounded_draw(spark):
+    rows = [("good day " + "abcdefghij"[i % 10] * (i // 10 + 1), 0) for i in range(2000)] + [("awful rubbish", 1)] * 20
+    df = spark.createDataFrame(rows, "text string, y int")
+    clf, summary = fit_classifier(df, {"toxic": F.col("y")}, "text", max_iter=20, rows_per_class=100)
+    assert [tuple(r) for r in summary.collect()] == [("toxic", 2020, 20, True)]
+    assert {"awful", "rubbish", "good"} <= set(clf.vocabulary) and len(clf.vocabulary) < 250
+    scores = clf.score(spark.createDataFrame([("awful rubbish",), ("good day",)], "text string"))
+    awful, good = [r.scores["toxic"] for r in scores.collect()]
+    # The draw's weights keep the share of toxic rows at 1%, not at a sixth.
+    assert awful > good and good < 0.02
+
+
 def test_linear_term_means_over_rows_of_known_truth(spark):
     df = _training(spark)
     truths = {"toxic": F.when(F.col("other") != -1, F.col("toxic"))}
