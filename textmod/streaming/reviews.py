@@ -30,14 +30,15 @@ def _follow(limit_us: int) -> Callable[[tuple, Iterator[pd.DataFrame], GroupStat
             return
         arrival, decided = state.get if state.exists else (None, [])
         decided, first = list(decided or []), None
-        for rows in batches:
-            decided += rows.loc[rows["decision"], "us"].tolist()
-            requests = rows[~rows["decision"]]
-            if len(requests) and (first is None or requests["us"].min() < first["us"]):
-                first = requests.loc[requests["us"].idxmin()]
+        for rows in batches:  # a key has few rows, for which plain lists are quicker than column operations
+            for us, decision, *row in zip(*(rows[c].tolist() for c in ("us", "decision", "client_id", "top_score"))):
+                if decision:
+                    decided.append(us)
+                elif first is None or us < first[0]:
+                    first = (us, *row)
         new = arrival is None and first is not None
         if new:
-            arrival = int(first["us"])
+            arrival = first[0]
         if arrival is None:
             # Requests that arrived before these decisions may still be on their way.
             state.update((None, sorted(set(decided))))
@@ -52,7 +53,7 @@ def _follow(limit_us: int) -> Callable[[tuple, Iterator[pd.DataFrame], GroupStat
             state.remove()
         if in_time or new:
             yield pd.DataFrame({"request_id": [key[0]], "arrival_us": [arrival], "waiting": [not in_time],
-                                "client_id": [first["client_id"] if new else None], "top_score": [first["top_score"] if new else None]})
+                                "client_id": [int(first[1]) if new and first[1] is not None else None], "top_score": [first[2] if new else None]})
 
     return follow
 
@@ -63,12 +64,13 @@ def review_waits(requests: DataFrame, actions: DataFrame, model_scores: DataFram
     ``limit_hours``: a row when it starts to wait, and one when it is decided in time.
 
     ``requests`` arrive in order of ``ingest_ts`` and ``actions`` of ``acted_at``; either stream may run ahead of the other.
-    ``delay`` keeps rows with the same time as the last ones before them from counting as late.  State goes once a request is decided, or once both streams have passed its deadline.
-    Write the rows with ``run_changes`` and read them with ``overdue_reviews``."""
+    ``delay`` keeps rows with the same time as the last ones before them from counting as late.  State goes once a
+    request is decided, or once both streams have passed its deadline.  Write the rows with ``run_changes`` and read them with ``overdue_reviews``."""
+    # Ids travel as text: pandas would turn a column of numbers and nulls into floats.
     queued = decide_stream(requests.withWatermark("ingest_ts", delay), model_scores, **kw).where("verdict = 'REVIEW'")
     decisions = actions.withWatermark("acted_at", delay).where(F.col("action").isin(DECISIVE))
     events = queued.select("request_id", F.col("ingest_ts").alias("ts"), F.unix_micros("ingest_ts").alias("us"),
-                           F.lit(False).alias("decision"), "client_id", "top_score").unionByName(
+                           F.lit(False).alias("decision"), F.col("client_id").cast("string"), "top_score").unionByName(
         decisions.select("request_id", F.col("acted_at").alias("ts"), F.unix_micros("acted_at").alias("us"),
                          F.lit(True).alias("decision")), allowMissingColumns=True)
     return events.groupBy("request_id").applyInPandasWithState(
