@@ -58,6 +58,19 @@ def test_held_out_labels(spark, data_root, job, label, recall, specificity):
     assert right[1] >= recall and right[0] >= specificity
 
 
+def test_all_labelled_texts_are_counted(spark, monkeypatch):
+    """Made-up documents, few of them toxic, with a word each that no other has."""
+    words = ["".join(SYLLABLES[int(d)][:2] for d in f"{i:03}") for i in range(1000)]
+    docs = spark.createDataFrame(list(enumerate(words)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 50 == 0)) for i in range(1000)], "doc_id long, toxic int")
+    counted, ratios = [], toxicity.likelihood_ratios
+    monkeypatch.setattr(toxicity, "likelihood_ratios", lambda grams: counted.append(grams) or ratios(grams))
+    toxicity.fit_toxicity(docs, labels)
+    ends = counted[0][counted[0]["gram"].str.endswith("$")]
+    fold = F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(4))
+    assert ends["ordinary"].sum() + ends["toxic"].sum() == docs.where(~toxicity.is_held_out(F.col("doc_id")) & (fold > 0)).count()
+
+
 def test_ratios_against_the_formula():
     """One letter of one context, worked out by hand from made-up counts."""
     import pandas as pd

@@ -18,11 +18,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmod.llm.samples import class_sizes, is_held_out, labelled_sample
+from textmod.llm.samples import class_sizes, is_held_out, labelled_rows
 from textmod.tables import read_table
 
-#: The classes are fitted on at most about this many labelled documents each.
-ROWS_PER_CLASS = 20_000
 THRESHOLD = 0.3
 SHRINK_TO_COMMON = 0.2
 SHRINK_TO_EQUAL = 0.05
@@ -77,7 +75,7 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(good - poor, -500, 500)))
 
 
-def _moments(sample: DataFrame) -> dict[int, tuple[float, np.ndarray, np.ndarray]]:
+def _moments(rows: DataFrame) -> dict[int, tuple[float, np.ndarray, np.ndarray]]:
     """Rows, sums and sums of products of the statistics in each class, added up in Spark."""
     width = len(STATISTICS) + 1
 
@@ -88,7 +86,7 @@ def _moments(sample: DataFrame) -> dict[int, tuple[float, np.ndarray, np.ndarray
                 part = x[frame["y"].to_numpy() == y]
                 yield pd.DataFrame({"y": y, "cell": np.arange(width * width), "value": (part.T @ part).ravel()})
 
-    cells = sample.mapInPandas(add, "y int, cell int, value double").groupBy("y", "cell").agg(F.sum("value").alias("value"))
+    cells = rows.mapInPandas(add, "y int, cell int, value double").groupBy("y", "cell").agg(F.sum("value").alias("value"))
     found = {}
     for y, part in cells.toPandas().groupby("y"):  # two small matrices
         products = part.sort_values("cell")["value"].to_numpy().reshape(width, width)
@@ -97,13 +95,13 @@ def _moments(sample: DataFrame) -> dict[int, tuple[float, np.ndarray, np.ndarray
     return found
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, rows_per_class: int = ROWS_PER_CLASS) -> QualityModel:
-    """Fits on about ``rows_per_class`` documents of each class (all, if there are fewer).
+def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Fits on all labelled documents.
 
     ``labels`` has ``doc_id, quality`` (1 good, 0 poor); other labels and held-out ids are ignored.
     If a class has no rows, as with empty tables, every text scores 0.5."""
     sizes, width = class_sizes(labels, "quality"), len(STATISTICS)
-    moments = _moments(labelled_sample(docs, labels, "quality", {0: rows_per_class, 1: rows_per_class}))
+    moments = _moments(labelled_rows(docs, labels, "quality"))
     if len(moments) < 2:
         return QualityModel(np.zeros(width), np.ones(width), [])
     n, total, products = (sum(m[i] for m in moments.values()) for i in range(3))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textmod.operators.joins import broadcast_if_small
 from textmod.session import stored
 
 
@@ -19,18 +20,12 @@ def class_sizes(labels: DataFrame, label: str) -> dict[int, int]:
     return {0: 0, 1: 0} | {r["y"]: r["count"] for r in found.collect()}
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: dict[int, int]) -> DataFrame:
-    """``text, y, fold`` of about ``rows[y]`` documents of each class ``y``, chosen by a hash of the
-    id, so that the choice is the same in every run; ``fold`` is from 0 to 3.
+def labelled_rows(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+    """``text, y, fold`` of every document that may be learnt from; ``fold`` is from 0 to 3, by a hash of the id, so that
+    it is the same in every run.
 
     Ids without a label of 0 or 1 and the held-out ids take no part."""
-    sizes, scale = class_sizes(labels, label), 1 << 30
-    place = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(scale))
-    share = F.when(F.col("y") == 1, F.lit(int(scale * min(1, rows[1] / max(1, sizes[1]))))).otherwise(
-        F.lit(int(scale * min(1, rows[0] / max(1, sizes[0])))))
-    chosen = (labels.where(~is_held_out(F.col("doc_id")) & F.col(label).isin(0, 1))
-              .select("doc_id", F.col(label).cast("int").alias("y")).where(place < share)
-              .groupBy("doc_id").agg(F.max("y").alias("y")))
+    chosen = stored(labels.where(~is_held_out(F.col("doc_id")) & F.col(label).isin(0, 1))
+                    .groupBy("doc_id").agg(F.max(F.col(label).cast("int")).alias("y")), "labelled-ids")
     fold = F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(4)).alias("fold")
-    # The number of chosen ids is bounded by `rows`.
-    return stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "y", fold), "labelled-sample")
+    return stored(docs.select("doc_id", "text").join(broadcast_if_small(chosen), "doc_id").select("text", "y", fold), "labelled-rows")
