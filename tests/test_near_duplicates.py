@@ -5,12 +5,14 @@ similar pairs are reported."""
 import os
 import random
 from itertools import combinations
+from urllib.parse import urlparse
 
 import duckdb
 import pytest
 
 from textmod.operators import similarity
 from textmod.plans import abuse
+from textmod.session import checkpoint_root
 
 EXACT_PAIRS_SQL = f"""
 WITH t AS (SELECT DISTINCT {abuse._NORM} AS text FROM requests),
@@ -90,3 +92,17 @@ def test_a_family_of_mostly_different_texts_keeps_its_similar_pairs(spark, value
     cluster = {r.text: r.cluster_id for r in found}
     share = sum(text(a) in cluster and cluster[text(a)] == cluster.get(text(b)) for a, b in pairs) / len(pairs)
     assert share >= 0.99, share
+
+
+def test_unrelated_texts_leave_little_behind(spark):
+    """Made-up texts without near copies: what is written for them stays close to their own size."""
+    rng = random.Random(9)
+    texts = [(" ".join(f"{rng.randrange(16 ** 6):06x}" for _ in range(20)),) for _ in range(4000)]
+    folder = urlparse(checkpoint_root(spark)).path
+
+    def size():
+        return sum(os.path.getsize(os.path.join(at, f)) for at, _, files in os.walk(folder) for f in files)
+
+    before = size()
+    assert similarity.near_duplicate_clusters(spark.createDataFrame(texts, "text string"), "text").count() == 0
+    assert size() - before < 2 * sum(len(t) for t, in texts)
