copy_campaigns: shuffle only texts common enough to be a campaign

Symptom: copy_campaigns shuffled every request's text three times to find the few texts that many users sent within an hour.
Evidence: On 457,000 requests (0.03 GB read) it wrote and read 127 MB of shuffle data; three exchanges carried 41 to 43 MB each, for one row of output.
Fix: Count rows by a short hash of window and text first, and count users and requests exactly only for texts with enough rows; normalise_text now computes a text's form once, not twice, which pays for the second read. Spark broadcasts the common hashes only while their measured size is below its limit.
Effect: at 1 GB of input CPU 226 -> 234 s, shuffle 1.30 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.52 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 168 -> 68 MB; at 6 GB of input CPU 966 -> 586 s, shuffle 7.79 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 3.14 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 252 -> 268 MB; with hot keys, at 1 GB of input CPU 323 -> 196 s, shuffle 1.30 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.52 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 201 -> 68 MB.

@@ -63,6 +63,6 @@ def nfc(text: Column | str) -> Column:
 
 def normalise_text(text: Column | str) -> Column:
     """Comparison form of a text: NFC, lower case, white-space runs collapsed, trimmed.
-    Empty results become null, so they drop out of grouping by text."""
-    s = F.trim(F.regexp_replace(F.lower(nfc(text)), r"(?U)\s+", " "))
-    return F.when(s != "", s)
+    Empty results become null, so they drop out of grouping by text; ``nullif`` computes the
+    form once for the comparison and the result."""
+    return F.nullif(F.trim(F.regexp_replace(F.lower(nfc(text)), r"(?U)\s+", " ")), F.lit(""))

@@ -19,19 +19,30 @@ def copy_campaigns(requests: DataFrame, k: int = 5, window: str = "1 hour") -> D
     """(window, normalised text) pairs sent by at least ``k`` distinct users.  Input rows may
     repeat a request; each request_id counts once.
 
+    A text with fewer than ``k`` rows in a window has fewer than ``k`` users there, and most texts are
+    that rare.  So rows are counted first, by a short hash of window and text, and only the common
+    texts are shuffled to be counted exactly.  Texts that share a hash are told apart there.
+
     A request's rows share one user, text and event time, so distinct requests are counted per
     (window, text, user) first and summed per (window, text), where distinct users are simply
     rows.  Both steps aggregate partially before their shuffle and no row is duplicated for a
     second distinct count; a hot text sends at most one row per user from each map task."""
-    return _campaigns(_texts_per_user(requests, window), k)
+    texts = _window_texts(requests, window).withColumn("_hash", F.xxhash64("window_start", "norm_text"))
+    common = texts.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= k).select("_hash")
+    common = stored(common, "common-texts")
+    return _campaigns(_texts_per_user(texts.join(common, "_hash", "left_semi")), k)
 
 
-def _texts_per_user(requests: DataFrame, window: str) -> DataFrame:
-    """``window_start, norm_text, user_id`` with ``_r``, the distinct requests."""
-    norm = (requests.withColumn("norm_text", normalise_text("text"))
+def _window_texts(requests: DataFrame, window: str) -> DataFrame:
+    """The requests that have a text, with ``norm_text`` and ``window_start``."""
+    return (requests.withColumn("norm_text", normalise_text("text"))
             .where(F.col("norm_text").isNotNull())
             .withColumn("window_start", F.window("event_ts", window).start))
-    return norm.groupBy("window_start", "norm_text", "user_id").agg(
+
+
+def _texts_per_user(texts: DataFrame) -> DataFrame:
+    """``window_start, norm_text, user_id`` with ``_r``, the distinct requests."""
+    return texts.groupBy("window_start", "norm_text", "user_id").agg(
         F.countDistinct("request_id").alias("_r"))
 
 
@@ -43,7 +54,7 @@ def _campaigns(per_user: DataFrame, k: int) -> DataFrame:
 
 def campaign_members(requests: DataFrame, k: int = 5, window: str = "1 hour") -> DataFrame:
     """``user_id, norm_text``: who sent a text in a window where it was a copy campaign, once each."""
-    per_user = stored(_texts_per_user(requests, window), "texts-per-user")
+    per_user = stored(_texts_per_user(_window_texts(requests, window)), "texts-per-user")
     found = _campaigns(per_user, k).select("window_start", "norm_text")
     return per_user.join(found, ["window_start", "norm_text"]).select("user_id", "norm_text").distinct()
 
