@@ -51,6 +51,24 @@ def test_comments_bad_rows_fail_the_job(spark, bad):
         df.count()
 
 
+@pytest.mark.parametrize("key", ["001", None])
+def test_comments_repeated_id_fails_any_use_of_the_rows(spark, key):
+    bad = [(key, "x", 0, 0, 0, 0, 0, 0), (key, None, 0, 0, 0, 0, 0, 0), ("002", "y", 0, 0, 0, 0, 0, 0)]
+    df = comments_from_frames(*_comments(spark, train_rows=bad))
+    for use in (df, df.select("comment_text"), df.where("comment_text = 'y'")):
+        with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+            use.collect()
+
+
+def test_comments_id_check_leaves_texts_where_they_are(spark):
+    # "t1" is also a test id, which is no repeat.
+    df = comments_from_frames(*_comments(spark, train_rows=[("t1", "x", 0, 0, 0, 0, 0, 0)]))
+    assert df.where("id = 't1'").count() == 2
+    plan = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    grouped = [line for line in plan if "Aggregate" in line]
+    assert grouped and not any("comment_text" in line for line in grouped)
+
+
 def test_comments_unknown_split_and_missing_folder(spark):
     with pytest.raises(ValueError):
         comments_from_frames(*_comments(spark), split="validation")

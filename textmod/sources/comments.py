@@ -80,11 +80,11 @@ def comments_from_frames(train: DataFrame | None, test_texts: DataFrame | None,
         df = df.unionByName(p)
     df = _checked_flags(df)
     if check_keys:
-        # One aggregation counts the rows of a key and keeps one of them; it combines rows before
-        # the shuffle, so an id repeated in a large share of them is never held whole by one task.
-        rows = df.groupBy("split", "id").agg(F.count(F.lit(1)).alias("_n"),
-                                             F.first(F.struct("comment_text", *COMMENT_FLAGS)).alias("_row"))
-        df = require(rows, F.col("_n") == 1, F.concat(F.lit("repeated id in split: "), F.col("id"))).select("split", "id", "_row.*")
+        # The ids are counted apart from the texts, so that only ids are shuffled for the check.
+        # It runs with any use of the rows, as they are kept only once it has passed.
+        ids = df.groupBy("split", "id").agg(F.count(F.lit(1)).alias("_n"))
+        once = require(ids, F.col("_n") == 1, F.concat(F.lit("repeated id in split: "), F.col("id")))
+        df = df.where(once.agg(F.count(F.lit(1))).scalar() >= 0)
     return conform(mask_missing_labels(df), COMMENTS)
 
 
